@@ -23,6 +23,7 @@ from laborcube.functions.recodes import age_band, youth_band
 from laborcube.operators.joins import null_safe_join
 from laborcube.operators.measures import labour_sums, population_sums, rate_columns, time_keys, with_formality
 from laborcube.operators.median import median_from_value_weights, valid_pair, weight_units
+from laborcube.session import work_dir
 from laborcube.schema import AGE, BREAKDOWNS, CUBE_COLUMNS, INCOME, LABEL_COLUMNS, MEASURES, WEIGHT, YEAR
 
 log = logging.getLogger(__name__)
@@ -98,6 +99,12 @@ def indicator_cube(labelled: DataFrame, breakdowns: Mapping[str, Sequence[str]]
                 .select(YEAR, "month", *labels, F.col(INCOME).cast("double").alias("__v"),
                         weight_units(F.col(WEIGHT)).alias("__w")))
     vw = _grouping_sets_agg(employed, use, labels, ["__v"], [F.sum("__w").alias("__wv")])
+    # The value table feeds two branches of the median (bucket sums, then the crossing
+    # bucket's values). Spark cannot reuse an expanded grouping-sets subtree across a
+    # self-join, so the table is checkpointed to the shared work folder: the person rows
+    # are scanned and expanded once, and the lineage is cut for fault tolerance.
+    work_dir(df.sparkSession)
+    vw = vw.checkpoint(eager=True)
     medians = median_from_value_weights(vw, keys, "median_income")
 
     cube = null_safe_join(totals, medians, keys, "left")

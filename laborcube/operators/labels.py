@@ -28,9 +28,16 @@ def code_text(variable: str) -> Column:
 
 
 def label_lookup(pairs: dict[str, str | None], code: Column) -> Column:
-    """The label of ``code`` in a code -> label dictionary; null for unknown codes and null."""
-    entries = [x for k, v in sorted(pairs.items()) for x in (F.lit(k), F.lit(v).cast("string"))]
-    return F.try_element_at(F.create_map(*entries), code)
+    """The label of ``code`` in a code -> label dictionary; null for unknown codes and null.
+
+    Two literal arrays (codes, labels) rather than a literal map: array literals compare by
+    value, so identical lookups in two branches of a plan let Spark reuse their exchanges.
+    """
+    items = sorted(pairs.items())
+    codes = F.array(*[F.lit(k) for k, _ in items])
+    labels = F.array(*[F.lit(v).cast("string") for _, v in items])
+    pos = F.array_position(codes, code).cast("int")
+    return F.when(pos > 0, F.element_at(labels, pos))
 
 
 def apply_labels(persons: DataFrame, mappings: DataFrame,

@@ -53,9 +53,12 @@ def weight_units(w: Column) -> Column:
 def value_bucket(v: Column) -> Column:
     """Order-preserving bucket code of a double (non-decreasing in ``v``)."""
     e = F.floor(F.log2(F.abs(v)) * BUCKETS_PER_OCTAVE)
-    return (F.when(v > 0, F.lit(_SIGN_OFFSET) + e)
+    code = (F.when(v > 0, F.lit(_SIGN_OFFSET) + e)
             .when(v < 0, -F.lit(_SIGN_OFFSET) - e)
             .otherwise(F.lit(0)).cast("bigint"))
+    # Never null, so joins on it infer no extra filter and both uses of a value table
+    # keep the same plan (Spark then computes the shared part once and reuses it).
+    return F.coalesce(code, F.lit(0).cast("bigint"))
 
 
 def value_weights(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:

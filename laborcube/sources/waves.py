@@ -96,14 +96,16 @@ def write_wave_csv(waves: DataFrame, folder: str, year: int, encoding: str = "IS
                    column_order: list[str] | None = None) -> str:
     """Write one year's rows as a headed CSV file in ``encoding``; returns its path.
 
-    Cells are written as text as they are given: a null is an empty cell, an empty text is
-    written quoted (""), so callers choose how missing values look.
+    Cells are written as text exactly as given (surrounding spaces kept): a null is an
+    empty cell and an empty text is written quoted (""), so callers choose how missing
+    values look.
     """
     cols = column_order or [c for c in waves.columns if c != "year"]
     path = wave_csv_path(folder, year)
     (waves.select(*[F.col(c).cast("string").alias(c) for c in cols])
      .write.mode("overwrite")
      .option("header", True).option("encoding", encoding)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
