@@ -23,7 +23,7 @@ from laborcube.functions.recodes import age_band, youth_band
 from laborcube.operators.joins import null_safe_join
 from laborcube.operators.measures import labour_sums, population_sums, rate_columns, time_keys, with_formality
 from laborcube.operators.median import median_from_value_weights, valid_pair, weight_units
-from laborcube.session import work_dir
+from laborcube.session import spread, work_dir
 from laborcube.schema import AGE, BREAKDOWNS, CUBE_COLUMNS, INCOME, LABEL_COLUMNS, MEASURES, WEIGHT, YEAR
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def indicator_cube(labelled: DataFrame, breakdowns: Mapping[str, Sequence[str]]
 
     # Project once: labels, bands, the formality flag and the inputs of the sums.
     inputs = [c for c in (AGE, WEIGHT, INCOME, "OCI", "DSI", "FT", "FFT", "formal_employment") if c in df.columns]
-    slim = df.select(YEAR, "month", *labels, *inputs)
+    slim = spread(df.select(YEAR, "month", *labels, *inputs))
     totals = _grouping_sets_agg(slim, use, labels, [], [*population_sums(slim), *labour_sums(slim)])
     totals = totals.select("*", *rate_columns())
 

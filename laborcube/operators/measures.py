@@ -17,6 +17,7 @@ from laborcube.functions.formality import formality_rule
 from laborcube.operators.joins import null_safe_join
 from laborcube.operators.median import weighted_median
 from laborcube.schema import AGE, INCOME, MONTH, WEIGHT, WORKING_AGE_FROM, YEAR
+from laborcube.session import spread
 from laborcube.sources.waves import require_columns
 
 FE = "formal_employment"
@@ -118,7 +119,7 @@ def dimension_indicators(persons: DataFrame, group: Sequence[str] = ("P3271_labe
     """
     group = list(group)
     require_columns(persons, [*group, WEIGHT, AGE, MONTH, YEAR], "person table")
-    df = with_formality(time_keys(persons))
+    df = spread(with_formality(time_keys(persons)))
     if group:
         df = df.dropna(subset=group)
     keys = [YEAR, "month", *group]
