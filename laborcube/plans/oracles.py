@@ -132,7 +132,8 @@ LABELLED_CTE = f"""labelled AS (
   SELECT p.*, {', '.join(f'm_{v}.label AS {v}_label' for v in _LABEL_VARS)},
          {_AGE_BAND.replace('P6040', 'p.P6040')} AS grupo_edad,
          {_YOUTH_BAND.replace('P6040', 'p.P6040')} AS grupo_edad_brecha,
-         {FORMAL_EMPLOYMENT_SQL} AS formal_employment
+         {FORMAL_EMPLOYMENT_SQL} AS formal_employment,
+         {FORMAL_SECTOR_SQL} AS formal_sector
   FROM persons p
 {_LABEL_JOINS})"""
 

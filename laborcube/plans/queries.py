@@ -26,7 +26,8 @@ from laborcube.operators.measures import (
 )
 from laborcube.operators.median import approx_weighted_median, valid_pair
 from laborcube.operators.reconcile import annual_reconciliation as annual_from_monthly
-from laborcube.operators.reconcile import monthly_reconciliation, tolerance_check, tolerance_summary
+from laborcube.operators.reconcile import monthly_reconciliation, tolerance_check
+from laborcube.operators.reconcile import tolerance_summary as summarise_tolerance
 from laborcube.plans import jobs, pipeline
 from laborcube.plans.dashboard import VIEWS, Selection, view_payload, view_tables
 from laborcube.schema import LABELLED_VARIABLES, WAVE_COLUMN_NAMES
@@ -442,9 +443,9 @@ def check_unemployment_tolerance(spark: SparkSession, folder: str) -> DataFrame:
                                              read_table(spark, folder, "official_unemployment"))
 
 
-def tolerance_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+def tolerance_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of the monthly tolerance check."""
-    return tolerance_summary(tolerance_check(pipeline.cube(spark, folder),
+    return summarise_tolerance(tolerance_check(pipeline.cube(spark, folder),
                                              read_table(spark, folder, "official_unemployment")))
 
 
