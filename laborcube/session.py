@@ -63,20 +63,6 @@ def utc_instant(text: str):
     return F.lit(text if has_zone else f"{text}Z").cast("timestamp")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan gives fewer partitions than cores.
-
-    A small input stored as one Parquet row group is read by a single task; the CPU-heavy
-    steps that follow a scan (expanding rows into every breakdown, hash aggregation) would
-    then run on one core. Large inputs already have far more partitions than cores and are
-    returned unchanged, so no extra shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` with a broadcast hint when a count proves it at most ``limit`` rows.
 
