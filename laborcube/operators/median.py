@@ -112,12 +112,17 @@ def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[
     """
     packed = _pack(vw, keys)
     sums = _bucket_sums(packed)
-    per_target = sums.select(
-        "__gk", "__b", "__wb", "__cum",
-        F.explode(F.array(*[F.struct(F.lit(name).alias("__t"), num.cast("bigint").alias("__num"),
-                                     F.lit(den).cast("bigint").alias("__den"))
-                            for name, (num, den) in targets.items()])).alias("__target"))
-    per_target = per_target.select("__gk", "__b", "__wb", "__cum", "__target.*")
+    if len(targets) == 1:
+        ((name, (num, den)),) = targets.items()
+        per_target = sums.select("__gk", "__b", "__wb", "__cum", F.lit(name).alias("__t"),
+                                 num.cast("bigint").alias("__num"), F.lit(den).cast("bigint").alias("__den"))
+    else:
+        per_target = sums.select(
+            "__gk", "__b", "__wb", "__cum",
+            F.explode(F.array(*[F.struct(F.lit(name).alias("__t"), num.cast("bigint").alias("__num"),
+                                         F.lit(den).cast("bigint").alias("__den"))
+                                for name, (num, den) in targets.items()])).alias("__target"))
+        per_target = per_target.select("__gk", "__b", "__wb", "__cum", "__target.*")
     reached = F.when(F.col("__cum") * F.col("__den") >= F.col("__num"), F.col("__b"))
     first = per_target.withColumn("__first", F.min(reached).over(Window.partitionBy("__gk", "__t")))
     crossing = (first.where(F.col("__b") == F.col("__first"))
