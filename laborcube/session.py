@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: table paths, the shared work folder and literal timestamps."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup tables (codebook mappings, gazetteers, official series) are broadcast only when
-# a count proves them at most this many rows; otherwise Spark picks a shuffle join.
+# Lookup tables (such as label dictionaries) are broadcast only when a count proves them
+# at most this many rows; otherwise Spark picks a shuffle join.
 BROADCAST_ROW_LIMIT = 200_000
 
 
@@ -61,14 +61,3 @@ def utc_instant(text: str):
     """A timestamp literal read as UTC when the text names no zone ('2025-07-01 00:00:00')."""
     has_zone = text.rstrip().endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
     return F.lit(text if has_zone else f"{text}Z").cast("timestamp")
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when a count proves it at most ``limit`` rows.
-
-    Larger inputs stay unhinted, so Spark plans a shuffle join (and AQE can still switch
-    to a broadcast at run time from the measured size).
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

@@ -107,3 +107,14 @@ def test_coverage_and_metadata(spark):
     assert len(meta) == 1 and meta[0].etiqueta_variable == "Área"
     stats = cb.codebook_stats(clean).first()
     assert (stats.n_rows, stats.n_variables, stats.n_coded_variables) == (6, 3, 2)
+
+
+def test_labels_by_join_for_large_dictionaries(spark, monkeypatch):
+    from laborcube.operators import labels as lab
+    maps = cb.label_mappings(cb.clean_codebook(sheet(spark, BASE)))
+    people = spark.createDataFrame([("05", 1), ("08", 2), ("99", None)], "AREA string, P6430 int")
+    by_map = apply_labels(people, maps, ["AREA", "P6430"]).orderBy("AREA").collect()
+    monkeypatch.setattr(lab, "MAP_LOOKUP_LIMIT", 1)
+    by_join = lab.apply_labels(people, maps, ["AREA", "P6430"]).orderBy("AREA").collect()
+    assert [tuple(r) for r in by_map] == [tuple(r) for r in by_join]
+    assert [r.AREA_label for r in by_join] == ["Medellín AM", "Barranquilla AM", None]
