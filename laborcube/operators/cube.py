@@ -1,9 +1,11 @@
 """The monthly indicator cube over many breakdowns, in a fixed number of scans.
 
 All breakdowns are computed by one ``GROUPING SETS`` aggregate over the labelled person
-rows (Spark expands each row once per set and combines map-side before shuffling), plus
-a second grouping-sets aggregate over the employed for the exact weighted median. The
-number of scans and shuffles does not grow with the number of breakdowns.
+rows (Spark expands each row once per set and combines map-side before shuffling). Its
+cells are (breakdown, group, income): the income key is set only for employed people
+with a valid income, so the same cells give the weighted totals (summed over incomes) and
+the weight per distinct income that the exact weighted median ranks. The person table is
+scanned once, and the number of scans and shuffles does not grow with the breakdowns.
 
 ``grouping(c)`` tells a rolled-up label (not part of the breakdown) from a real null
 label; rows of a breakdown whose own label is null are dropped after aggregation, so a
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from laborcube.functions.recodes import age_band, youth_band
 from laborcube.operators.joins import null_safe_join
-from laborcube.operators.measures import labour_sums, population_sums, rate_columns, time_keys, with_formality
+from laborcube.operators.measures import adult, flag, rate_columns, time_keys, with_formality
 from laborcube.operators.median import median_from_value_weights, valid_pair, weight_units
 from laborcube.session import work_dir
 from laborcube.schema import AGE, BREAKDOWNS, CUBE_COLUMNS, INCOME, LABEL_COLUMNS, MEASURES, WEIGHT, YEAR
@@ -29,6 +31,38 @@ from laborcube.schema import AGE, BREAKDOWNS, CUBE_COLUMNS, INCOME, LABEL_COLUMN
 log = logging.getLogger(__name__)
 
 
+# Per-person measure terms summed by the cube, and the totals they become.
+MEASURE_TERMS = ["__pop", "__lf", "__inact", "__wa", "__emp", "__unemp", "__inf"]
+TOTAL_NAMES = ["population", "labour_force", "inactive", "working_age", "employed", "unemployed", "informal"]
+
+
+def measure_terms(df: DataFrame) -> list:
+    """Each person's contribution to the seven weighted totals (null where not counted).
+
+    The working-age terms are null below age 15, so a group without anyone aged 15 or over
+    keeps null working-age totals, as in the direct aggregate.
+    """
+    w = F.col(WEIGHT)
+    a = adult(AGE)
+    informal = (F.col("OCI") == 1) & (F.col("formal_employment") == 0) if "OCI" in df.columns else F.lit(False)
+    return [
+        w.alias("__pop"),
+        (flag(df, "FT") * w).alias("__lf"),
+        (flag(df, "FFT") * w).alias("__inact"),
+        F.when(a, w).alias("__wa"),
+        F.when(a, flag(df, "OCI") * w).alias("__emp"),
+        F.when(a, flag(df, "DSI") * w).alias("__unemp"),
+        F.when(a, F.when(informal, w).otherwise(F.lit(0.0))).alias("__inf"),
+    ]
+
+
+def income_counts(df: DataFrame):
+    """Employed people whose income and weight are valid for the median."""
+    if "OCI" not in df.columns or INCOME not in df.columns:
+        return F.lit(False)
+    return (F.col("OCI") == 1) & valid_pair(F.col(INCOME), F.col(WEIGHT))
+
+
 def add_bands(persons: DataFrame) -> DataFrame:
     """Add the five-year and the youth age bands."""
     return persons.withColumn("grupo_edad", age_band(AGE)).withColumn("grupo_edad_brecha", youth_band(AGE))
@@ -88,23 +122,23 @@ def indicator_cube(labelled: DataFrame, breakdowns: Mapping[str, Sequence[str]]
     labels = [c for c in LABEL_COLUMNS if c in df.columns and any(c in cols for cols in use.values())]
     keys = ["dimension", YEAR, "month", *labels]
 
-    # Project once: labels, bands, the formality flag and the inputs of the sums.
-    inputs = [c for c in (AGE, WEIGHT, INCOME, "OCI", "DSI", "FT", "FFT", "formal_employment") if c in df.columns]
-    slim = df.select(YEAR, "month", *labels, *inputs)
-    totals = _grouping_sets_agg(slim, use, labels, [], [*population_sums(slim), *labour_sums(slim)])
-    totals = totals.select("*", *rate_columns())
-
-    # Exact medians: weight per distinct income within each group, then ranked.
-    employed = (slim.where((F.col("OCI") == 1) & valid_pair(F.col(INCOME), F.col(WEIGHT)))
-                .select(YEAR, "month", *labels, F.col(INCOME).cast("double").alias("__v"),
-                        weight_units(F.col(WEIGHT)).alias("__w")))
-    vw = _grouping_sets_agg(employed, use, labels, ["__v"], [F.sum("__w").alias("__wv")])
-    # The value table feeds two branches of the median (bucket sums, then the crossing
-    # bucket's values). Spark cannot reuse an expanded grouping-sets subtree across a
-    # self-join, so the table is checkpointed to the shared work folder: the person rows
-    # are scanned and expanded once, and the lineage is cut for fault tolerance.
+    # Project once: labels, bands, the formality flag and each person's measure terms. The
+    # income is an extra grouping key, set only for employed people with a valid income.
+    rows = df.select(YEAR, "month", *labels, *measure_terms(df),
+                     F.when(income_counts(df), F.col(INCOME).cast("double")).alias("__v"),
+                     F.when(income_counts(df), weight_units(F.col(WEIGHT))).alias("__w"))
+    sums = [F.sum(c).alias(c) for c in MEASURE_TERMS]
+    cells = _grouping_sets_agg(rows, use, labels, ["__v"], [*sums, F.sum("__w").alias("__wv")])
+    # One expansion of the person rows feeds both the totals and the medians. The cell table
+    # is checkpointed to the shared work folder: it is read by three branches (totals, bucket
+    # sums, crossing-bucket values), which Spark cannot share across a self-join of an
+    # expanded grouping-sets plan, and the cut also bounds recovery after a lost executor.
     work_dir(df.sparkSession)
-    vw = vw.checkpoint(eager=True)
+    cells = cells.checkpoint(eager=True)
+
+    totals = (cells.groupBy(*keys).agg(*[F.sum(c).alias(name) for c, name in zip(MEASURE_TERMS, TOTAL_NAMES)])
+              .select("*", *rate_columns()))
+    vw = cells.where(F.col("__v").isNotNull()).select(*keys, "__v", "__wv")
     medians = median_from_value_weights(vw, keys, "median_income")
 
     cube = null_safe_join(totals, medians, keys, "left")

@@ -29,10 +29,10 @@ def test_cube_equals_stacked_breakdowns(labelled):
 
 
 def test_plan_is_bounded(spark, sf0001):
-    # One scan for the totals; the medians read a checkpointed value table (one more scan,
-    # made when the cube is defined). Neither grows with the number of breakdowns.
+    # The person table is scanned once, when the cell table is checkpointed; the cube's own
+    # plan reads only that table. Neither grows with the number of breakdowns.
     plan = indicator_cube(pipeline.labelled(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
+    assert plan.count("FileScan parquet") == 0
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
