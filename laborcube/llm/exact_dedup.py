@@ -13,18 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborcube.llm.tables import text_or_empty, written
 
-#: A run of white space that is not already a single space.
-UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
+def single_spaced(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``body``: the text with every run of ASCII white space as one space.
 
-def single_spaced(text: Column) -> Column:
-    """The text with every run of ASCII white space replaced by one space."""
-    return F.regexp_replace(text, UNEVEN_SPACE, " ")
+    Plain replacements do most of the work; a pattern is only matched on texts with long runs.
+    """
+    text = text_or_empty()
+    for space in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    spaced = docs.select("doc_id", text.alias("body"))
+    runs = F.when(F.contains("body", F.lit("  ")), F.regexp_replace("body", "  +", " ")).otherwise(F.col("body"))
+    return spaced.select("doc_id", runs.cast("binary").alias("body"))
 
 
 def with_names(rows: DataFrame, parts: Sequence[str], bucket_bits: int = 64) -> DataFrame:
@@ -53,12 +58,13 @@ def text_identities(docs: DataFrame, block_bytes: int = 2048, bucket_bits: int =
     Two rows have the same ``identity`` exactly if their normalised texts are equal. Null counts
     as the empty text, which is a text like any other.
     """
-    body = docs.select("doc_id", single_spaced(text_or_empty()).cast("binary").alias("body"))
+    body = single_spaced(docs)
     width = F.greatest(F.lit(1), F.ceil(F.octet_length("body") / block_bytes)).cast("int")
     cut = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.substring(F.col("body"), i * block_bytes + 1, F.lit(block_bytes)))
+    # The outer form: a plain explode would first filter on the array's size and cut the text twice.
     blocks = (body.select(F.struct("doc_id", F.sha2("body", 256).alias("text_sha256")).alias("doc"),
                           width.alias("width"), cut.alias("blocks"))
-              .select("doc", "width", F.posexplode("blocks").alias("pos", "block")))
+              .select("doc", "width", F.posexplode_outer("blocks").alias("pos", "block")))
     level = written(with_names(blocks, ["block"], bucket_bits), "block-names")
     firsts = level.where("pos = 0")
     longest = level.agg(F.max("width")).first()[0] or 1

@@ -88,12 +88,12 @@ def _nearby_terms(found: DataFrame, reach: int) -> DataFrame:
         whole = rf"{TERM}(?=[^\p{{L}}\p{{N}}])" if after else rf"(?<=[^\p{{L}}\p{{N}}]){TERM}"
         window = mention.select("doc", "base", F.col("mention.value").alias("entity"), low.alias("low"),
                                 F.substring("text", low + 1, high - low).alias("window"))
-        sides.append(window.select("doc", "base", "entity", "low", F.explode(matches(F.col("window"), whole)).alias("m")))
+        sides.append(window.select("doc", "base", "entity", "low", F.explode_outer(matches(F.col("window"), whole)).alias("m")))
     terms = sides[0].unionAll(sides[1]).select(
         "doc", "base", "entity", F.lower("m.value").alias("term"),
         (F.col("low") + F.col("m.start")).alias("start"), (F.col("low") + F.col("m.end")).alias("end"))
     inside = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    return terms.where(~inside).drop("base")
+    return terms.where(F.col("term").isNotNull() & ~inside).drop("base")
 
 
 def personal_data(docs: DataFrame, reach: int = 64, least_documents: int = 3, generalise_from: float = 0.7,
@@ -115,7 +115,8 @@ def personal_data(docs: DataFrame, reach: int = 64, least_documents: int = 3, ge
     joint = near.groupBy("entity", "term").agg(F.countDistinct("doc").alias("together")).where(F.col("together") >= least_documents)
     entity_counts = (holding.select("doc", F.explode(F.array_distinct(F.transform("base", lambda b: b["value"]))).alias("entity"))
                      .groupBy("entity").agg(F.countDistinct("doc").alias("entity_documents")))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    # The outer form of explode doesn't search the texts once more to drop empty arrays.
+    words = texts.select(F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     term_counts = words.groupBy("term").agg(F.count("*").alias("term_documents"))
     total = F.lit(float(max(2, found.count())))
     information = F.log(total / F.col("entity_documents"))
