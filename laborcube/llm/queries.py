@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from laborcube.llm import exact_dedup, packing, pii, quality, sharding, simhash, toxicity, unigram_counts, word_bpe
+from laborcube.llm import exact_dedup, neighbours, packing, pii, quality, sharding, simhash, toxicity, unigram_counts, word_bpe
 from laborcube.llm.tables import crc_fold
 from laborcube.session import read_table
 
@@ -54,6 +54,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         pii.span_list(pii.all_spans("base", "terms")).alias("spans"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a third of the ids is held out from training."""
     docs = read_table(spark, folder, "documents")
