@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 
 from laborcube.llm.tables import text_or_empty
 
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 200_000
 #: Examples packed together; a task packs its rows window by window.
-WINDOW = 2048
+WINDOW = 1024
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 

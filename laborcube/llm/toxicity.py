@@ -24,7 +24,9 @@ from laborcube.llm.tables import hashed_share, text_or_empty
 NGRAM_SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 17
 #: Word scores remembered by one task before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+#: Texts whose words are held at once.
+TOGETHER = 250
 #: Neutral words added to every text, so that a few odd words don't decide a short one.
 PADDING = 20
 _PRIME = np.uint32(16777619)
@@ -71,14 +73,16 @@ class SubwordModel:
     def scores(self, texts: Sequence[str], memory: dict[str, float] | None = None) -> np.ndarray:
         """Probability of the positive class for each whole text."""
         memory = {} if memory is None else memory
-        split = [words_of(t) for t in texts]
-        new = list(set().union(*split) - memory.keys()) if split else []
-        for at in range(0, len(new), 50_000):
-            part = new[at: at + 50_000]
-            memory.update(zip(part, self.word_scores(part).tolist()))
-        odds = np.array([sum(map(memory.__getitem__, w)) / (len(w) + PADDING) for w in split]) + self.bias
-        if len(memory) > REMEMBERED_WORDS:
-            memory.clear()
+        odds = np.full(len(texts), self.bias)
+        for first in range(0, len(texts), TOGETHER):
+            split = [words_of(t) for t in texts[first: first + TOGETHER]]
+            new = list(set().union(*split) - memory.keys())
+            for at in range(0, len(new), 20_000):
+                part = new[at: at + 20_000]
+                memory.update(zip(part, self.word_scores(part).tolist()))
+            odds[first: first + TOGETHER] += [sum(map(memory.__getitem__, w)) / (len(w) + PADDING) for w in split]
+            if len(memory) > REMEMBERED_WORDS:
+                memory.clear()
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from laborcube.llm.tables import text_or_empty
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 SPACE = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0

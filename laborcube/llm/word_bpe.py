@@ -22,9 +22,9 @@ from tokenizers import Tokenizer
 from laborcube.llm.tables import text_or_empty
 
 #: Encoded chunks remembered by one task before it starts afresh.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 200_000
 #: Texts whose new words go into one trie.
-TOGETHER = 1000
+TOGETHER = 500
 #: Letters, digits and punctuation of Latin-1; other chunks are normalised by the tokenizer file's rules.
 _LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
