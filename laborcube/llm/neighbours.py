@@ -158,7 +158,7 @@ def _step(batches: Iterator[pa.RecordBatch], beam: int) -> Iterator[pa.RecordBat
                                          ["node", "query_code", "pool"])
 
 
-def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, degree: int = 32, beam: int = 96, most_steps: int = 12) -> DataFrame:
+def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, degree: int = 32, beam: int = 192, most_steps: int = 12) -> DataFrame:
     """Greedy search: ``node`` (the query) and ``found``, the ids of the best nodes it reached.
 
     ``queries`` has ``node``, where the walk starts, and ``query_code``. Each step expands all open
@@ -194,7 +194,7 @@ def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, degree: int = 3
 
 
 def nearest(table: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            degree: int = 32, rounds: int = 6, beam: int = 96) -> DataFrame:
+            degree: int = 32, rounds: int = 6, beam: int = 192) -> DataFrame:
     """The ``k`` nearest rows, by largest inner product, of every row that meets ``is_query``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; a row is never its own

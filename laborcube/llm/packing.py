@@ -9,6 +9,7 @@ sequence takes the head of the next example.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
@@ -23,7 +24,8 @@ from tokenizers import Tokenizer
 
 from laborcube.llm.tables import text_or_empty
 
-REMEMBERED_CHUNKS = 200_000
+#: Above this many remembered words, a task keeps only those of its current texts.
+REMEMBERED_CHUNKS = 150_000
 #: Examples packed together; a task packs its rows window by window.
 WINDOW = 1024
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -104,18 +106,20 @@ class ChunkTokens:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.memory: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self.memory) > REMEMBERED_CHUNKS:
-            self.memory.clear()
         split = [text.split() for text in texts]
+        if len(self.memory) > REMEMBERED_CHUNKS:
+            current = set().union(*split)
+            self.memory = {c: ids for c, ids in self.memory.items() if c in current}
         new = list(set().union(*split) - self.memory.keys())
-        for at in range(0, len(new), 20_000):
-            part = new[at: at + 20_000]
+        for at in range(0, len(new), 4000):
+            part = new[at: at + 4000]
             coded = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
             self.memory.update((c, array("I", e.ids).tobytes()) for c, e in zip(part, coded))
         return [b"".join(map(self.memory.__getitem__, chunks)) for chunks in split]

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from laborcube.llm.tables import text_or_empty, written
 
 MEASURES = ("bytes", "tokens", "rows")
+#: Weight of each measure in the dot product: shards are to match in bytes first.
+WEIGHTS = np.array([10.0, 1.0, 1.0])
 
 
 def place(demands: np.ndarray, shards: int) -> np.ndarray:
@@ -28,7 +30,7 @@ def place(demands: np.ndarray, shards: int) -> np.ndarray:
     room = np.ones((shards, demands.shape[1]))
     chosen = np.zeros(len(share), np.int64)
     for i in np.lexsort((np.arange(len(share)), -share.max(axis=1))):
-        chosen[i] = np.argmax(room @ share[i])
+        chosen[i] = np.argmax(room @ (share[i] * WEIGHTS))
         room[chosen[i]] -= share[i]
     return chosen
 
@@ -36,13 +38,15 @@ def place(demands: np.ndarray, shards: int) -> np.ndarray:
 def _assign(cells: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Shard and first slot of every cell. Cells of one group stay together unless the group
     exceeds a shard; then runs of its cells, each well under a shard, are placed separately."""
+    if cells.empty:
+        return cells.assign(shard=[], first_slot=[])
     cells = cells.sort_values(["alone", "key", "cell"], ignore_index=True)
     share = (cells[list(MEASURES)] / cells[list(MEASURES)].sum().clip(lower=1) * shards).max(axis=1)
     group = (cells[["alone", "key"]].ne(cells[["alone", "key"]].shift()).any(axis=1)).cumsum()
     total = share.groupby(group).transform("sum")
     run = (share.groupby(group).cumsum() // 0.5).where(total > 1, 0)
     item = pd.MultiIndex.from_arrays([group, run]).factorize()[0]
-    demands = np.stack([np.bincount(item, cells[m]) for m in MEASURES], axis=1) if len(cells) else np.zeros((0, 3))
+    demands = np.stack([np.bincount(item, cells[m]) for m in MEASURES], axis=1)
     cells["shard"] = place(demands, shards)[item]
     cells["first_slot"] = cells.groupby("shard")["rows"].cumsum() - cells["rows"]
     return cells

@@ -87,7 +87,7 @@ class SubwordModel:
 
 
 def train(texts: Sequence[str], labels: Sequence[int], positive_share: float | None = None, min_texts: int = 3,
-          dimensions: int = 4, epochs: int = 8, batch: int = 32, rate: float = 0.5, seed: int = 0) -> SubwordModel:
+          dimensions: int = 4, steps: int = 1200, batch: int = 32, rate: float = 0.5, seed: int = 0) -> SubwordModel:
     """Train n-gram vectors and softmax together by AdaGrad on the cross-entropy.
 
     Words found in fewer than ``min_texts`` texts count towards a text's length but train
@@ -113,7 +113,7 @@ def train(texts: Sequence[str], labels: Sequence[int], positive_share: float | N
     softmax = np.zeros((dimensions, 2), np.float32)
     bias = np.log(np.array([1 - truth.mean(), truth.mean()]) + 1e-6).astype(np.float32)
     seen_v, seen_s = np.full(BUCKETS, 1e-6, np.float32), np.full_like(softmax, 1e-6)
-    for _ in range(epochs):
+    for _ in range(-(-steps * batch // len(docs))):
         shuffled = rng.permutation(len(docs))
         for at in range(0, len(docs), batch):
             chosen = [i for i in shuffled[at: at + batch] if len(docs[i][0])]
