@@ -95,7 +95,7 @@ def formal_sector(year: Column | str = "year") -> Column:
 
     wage_rule = _by_answers(_c("P3045S1"), _c("P3046"), firm_size_large())
     no_business_rule = _by_answers(_c("P3065"), _c("P3066"), proxy())
-    by_registration_year = F.when(_c("P3067S2") >= yr - 1, 1).when(_c("P3067S2") < yr - 1, 0)
+    by_registration_year = F.when(_c("P3067S2") >= yr - 1, 1).otherwise(0)
     by_bookkeeping = (F.when(p6775 == 1, 1).when(p6775 == 2, 0)
                       .when(p6775 == 3, occupation_skilled()).when(p6775 == 9, proxy()))
     unregistered_rule = (F.when((p6775 == 1) & (_c("P3068") == 1), 1)

@@ -110,7 +110,7 @@ def kpi_deltas(cube: DataFrame, level: str = "departamento", place: str | None =
     """Latest and previous value of each headline measure in the slice, their change and its sign.
 
     "Previous" is the slice's row before the last, so with one month chosen it is the same
-    month a year earlier.
+    month a year earlier. An empty slice still gives a row per measure, without values.
     """
     ctx = in_periods(dated(territory_context(cube, level, place, years)), None, months)
     order = Window.partitionBy("scope").orderBy(F.col("period").desc())
@@ -122,6 +122,8 @@ def kpi_deltas(cube: DataFrame, level: str = "departamento", place: str | None =
         F.max(F.when(F.col("__r") == 1, F.col("period"))).alias("latest_period"),
         F.max(F.when(F.col("__r") == 1, F.col("v"))).alias("latest"),
         F.max(F.when(F.col("__r") == 2, F.col("v"))).alias("previous"))
+    asked = cube.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, measures))).alias("measure"))
+    agg = asked.join(agg, "measure", "left")
     delta = F.when(F.col("previous") != 0, F.col("latest") - F.col("previous"))
     return agg.select(
         "measure", "latest_period", "latest", "previous", delta.alias("delta"),

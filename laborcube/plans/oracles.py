@@ -98,7 +98,7 @@ FORMAL_SECTOR_SQL = f"""(CASE
   WHEN {_SELF} AND P6765 IN (1, 2, 3, 4, 5, 6, 8) AND P3065 IN (2, 9) AND P3066 = 9
        AND {_PROXY} IS NOT NULL THEN {_PROXY}
   WHEN {_BIZ} AND P3067 = 1 AND P3067S1 = 1 AND P3067S2 >= year - 1 THEN 1
-  WHEN {_BIZ} AND P3067 = 1 AND P3067S1 = 1 AND P3067S2 < year - 1 THEN 0
+  WHEN {_BIZ} AND P3067 = 1 AND P3067S1 = 1 THEN 0
   WHEN {_BIZ} AND P3067 = 2 AND P6775 = 1 AND P3068 = 1 THEN 1
   WHEN {_BIZ} AND P3067 = 2 AND P6775 = 1 AND P3068 IN (2, 3, 9) THEN 0
   WHEN {_BIZ} AND P3067 = 1 AND P3067S1 = 2 AND P6775 = 1 THEN 1

@@ -52,13 +52,17 @@ def codebook_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_mappings(spark: SparkSession, folder: str) -> DataFrame:
-    """Code-to-label pairs of every coded variable, with their source."""
-    return pipeline.mappings(spark, folder)
+    """Code-to-label pairs of every coded variable, with their source; also written as JSON."""
+    maps = pipeline.mappings(spark, folder)
+    cb.mappings_by_variable(maps).coalesce(1).write.json(fresh_path(spark, "label-mappings"))
+    return maps
 
 
 def variable_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """One metadata row per dictionary variable."""
-    return cb.variable_metadata(cb.clean_codebook(pipeline.codebook(spark, folder)))
+    """One metadata row per dictionary variable; also written as a table."""
+    path = fresh_path(spark, "variable-metadata")
+    cb.variable_metadata(cb.clean_codebook(pipeline.codebook(spark, folder))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def codebook_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +71,14 @@ def codebook_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def codebook_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Survey columns with and without a label mapping, and dictionary-only variables."""
+    """Survey columns with and without a label mapping, and dictionary-only variables.
+
+    The report is also written as a Markdown document.
+    """
     clean = cb.clean_codebook(pipeline.codebook(spark, folder))
-    return cb.codebook_coverage(WAVE_COLUMN_NAMES, cb.label_mappings(clean), clean)
+    coverage = cb.codebook_coverage(WAVE_COLUMN_NAMES, cb.label_mappings(clean), clean)
+    jobs.write_coverage_report(coverage, fresh_path(spark, "coverage-report") + ".md")
+    return coverage
 
 
 def apply_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,10 +466,12 @@ def reconcile_official_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annual_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly summary of the comparison with the published sheet."""
+    """Yearly summary of the comparison with the published sheet; also written as CSV, 4 decimals."""
     monthly = monthly_reconciliation(pipeline.cube(spark, folder),
                                      reshape_grid(read_table(spark, folder, "official_grid")))
-    return annual_from_monthly(monthly)
+    yearly = annual_from_monthly(monthly)
+    jobs.to_fixed_decimals(yearly).coalesce(1).write.option("header", True).csv(fresh_path(spark, "annual-reconciliation"))
+    return yearly
 
 
 # ---------------------------------------------------------------------------- profiles

@@ -60,8 +60,8 @@ def py_sector(r):
     if eq(pos, 4, 5) and eq(r["P6765"], 7):
         p3067, s1, s2, p6775, p3068 = r["P3067"], r["P3067S1"], r["P3067S2"], r["P6775"], r["P3068"]
         if eq(p3067, 1) and eq(s1, 1):
-            if s2 is None:
-                return None
+            if s2 is None:  # no registration year: not shown to be registered in time
+                return 0
             return 1 if s2 >= year - 1 else 0
         if eq(p3067, 2) and eq(p6775, 1):
             return 1 if eq(p3068, 1) else (0 if eq(p3068, 2, 3, 9) else None)
