@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
@@ -21,14 +22,34 @@ from tokenizers import Tokenizer
 
 from laborcube.llm.tables import text_or_empty
 
-#: Encoded chunks remembered by one task before it starts afresh.
-REMEMBERED_CHUNKS = 200_000
+#: Above this many remembered words, a task keeps only those of its current texts.
+REMEMBERED_WORDS = 200_000
 #: Texts whose new words go into one trie.
 TOGETHER = 500
-#: Letters, digits and punctuation of Latin-1; other chunks are normalised by the tokenizer file's rules.
-_LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: Letters, digits, punctuation and white space of Latin-1; other chunks are normalised by the tokenizer file's rules.
+_LATIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+_WORDS = re.compile(r"[a-zß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\t-\r a-zß-öø-ÿ0-9]+")
+_CHUNKS = re.compile(r"[^\t-\r ]+")
 _END = "</w>"
+#: In words longer than this, last tokens are found from the left, so that no call goes deep.
+_DEEPEST = 200
+
+
+def text_units(text: str) -> list[str | bytes]:
+    """The parts of a text that are encoded by themselves, in order.
+
+    A lower-case Latin word, digit or run of punctuation is a string. Any other chunk between white
+    space, which may hold several words or a special token, is given whole as UTF-8 bytes.
+    """
+    if "<|" not in text and _LATIN.fullmatch(text):
+        return _WORDS.findall(text.lower())
+    units: list[str | bytes] = []
+    for chunk in _CHUNKS.findall(text):
+        if "<|" not in chunk and _LATIN.fullmatch(chunk):
+            units += _WORDS.findall(chunk.lower())
+        else:
+            units.append(chunk.encode())
+    return units
 
 
 def byte_letters() -> list[str]:
@@ -83,34 +104,50 @@ class WordEncoder:
         return True
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of each different word (in byte letters), by a walk through their trie."""
+        """Token ids of each different word (in byte letters), by a walk through their trie.
+
+        ``tails`` holds the last token of each prefix on the path to the current word, once needed.
+        """
         found: dict[str, list[int]] = {}
         path = ""
-        tails: list[str | None] = [None]
+        tails: list[str | None] = []
         for word in sorted(set(words)):
             same = 0
-            while same < min(len(path), len(word) - 1) and path[same] == word[same]:
+            for known, letter in zip(path, word):
+                if known != letter:
+                    break
                 same += 1
             del tails[same + 1:]
-            for end in range(same + 1, len(word)):
-                tails.append(self._last_token(word, end, "", tails))
+            tails += [None] * (len(word) - len(tails))
+            if len(word) > _DEEPEST:
+                for end in range(1, len(word)):
+                    self._tail(word, end, tails)
             path = word[:-1]
-            at, tokens = len(word), []
-            token = self._last_token(word, at, _END, tails)
-            while token is not None:
+            token = self._last_token(word, len(word), _END, tails)
+            tokens, at = [self.ids[token]], len(word) - len(token) + len(_END)
+            while at:
+                token = self._tail(word, at, tails)
                 tokens.append(self.ids[token])
-                at -= len(token.removesuffix(_END)) if at == len(word) else len(token)
-                token = tails[at]
+                at -= len(token)
             found[word] = tokens[::-1]
         return found
 
+    def _tail(self, word: str, end: int, tails: list[str | None]) -> str:
+        if tails[end] is None:
+            tails[end] = self._last_token(word, end, "", tails)
+        return tails[end]
+
     def _last_token(self, word: str, end: int, mark: str, tails: list[str | None]) -> str:
         for start in range(max(0, end - self.longest), end):
             token = word[start:end] + mark
-            if token in self.ids and (start == 0 or self.stays(tails[start], token)):
+            if token in self.ids and (start == 0 or self.stays(self._tail(word, start, tails), token)):
                 return token
         raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
 
+    def in_letters(self, word: str) -> str:
+        """The word with each UTF-8 byte as its printable letter."""
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+
     def words_of(self, chunk: str) -> list[str | int]:
         """Words of a text without white space, in byte letters; special tokens as their id."""
         if self.split_special and "<|" in chunk:
@@ -118,15 +155,15 @@ class WordEncoder:
             if len(parts) > 1:
                 return [w for p in parts if p for w in ([self.special[p]] if p in self.special else self.words_of(p))]
         if _LATIN.fullmatch(chunk):
-            return [w if w.isascii() else w.encode().decode("latin-1").translate(self.letters) for w in _WORDS.findall(chunk.lower())]
+            return list(map(self.in_letters, _WORDS.findall(chunk.lower())))
         plain = self.tokenizer.normalizer.normalize_str(chunk)
         return [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
 
-    def encode_chunks(self, chunks: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of each chunk (a text without ASCII white space)."""
-        split = {c: self.words_of(c) for c in chunks}
+    def encode_units(self, units: Iterable[str | bytes]) -> dict[str | bytes, list[int]]:
+        """Token ids of each different part of :func:`text_units`."""
+        split = {u: [self.in_letters(u)] if isinstance(u, str) else self.words_of(u.decode()) for u in units}
         known = self.encode_words(w for words in split.values() for w in words if isinstance(w, str))
-        return {c: [i for w in words for i in ([w] if isinstance(w, int) else known[w])] for c, words in split.items()}
+        return {u: [i for w in words for i in ([w] if isinstance(w, int) else known[w])] for u, words in split.items()}
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' text, joined by spaces: the file names no decoder of its own."""
@@ -135,22 +172,23 @@ class WordEncoder:
 
 def _coded_batches(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     encoder = WordEncoder(definition)
-    memory: dict[bytes, tuple[bytes, bytes]] = {}
+    packed: dict[str | bytes, bytes] = {}
+    decoded: dict[str | bytes, str] = {}
     for batch in batches:
         for at in range(0, len(batch), TOGETHER):
             part = batch.slice(at, TOGETHER)
-            texts = [body.split() for body in part.column("body").to_pylist()]
-            new = {c.decode(): c for c in set().union(*texts) - memory.keys()}
-            for chunk, ids in encoder.encode_chunks(new).items():
-                memory[new[chunk]] = b"".join(i.to_bytes(4, "little") for i in ids), encoder.decode(ids).encode()
+            texts = [text_units(body) for body in part.column("body").to_pylist()]
+            current = set().union(*texts)
+            if len(packed) > REMEMBERED_WORDS:
+                packed, decoded = ({u: memory[u] for u in current & memory.keys()} for memory in (packed, decoded))
+            for unit, ids in encoder.encode_units(current - packed.keys()).items():
+                packed[unit] = struct.pack(f"<{len(ids)}I", *ids)
+                decoded[unit] = encoder.decode(ids) + " " if ids else ""
             rows = []
-            for chunks in texts:
-                pairs = [memory[c] for c in chunks]
-                ids = b"".join([p[0] for p in pairs])
-                decoded = b" ".join([p[1] for p in pairs if p[0]])
-                rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded).hexdigest()))
-            if len(memory) > REMEMBERED_CHUNKS:
-                memory.clear()
+            for units in texts:
+                ids = b"".join(map(packed.__getitem__, units))
+                text = "".join(map(decoded.__getitem__, units))[:-1]
+                rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
@@ -162,6 +200,6 @@ def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
     ``decoded_sha256`` (UTF-8). A null or empty text has no tokens and decodes to the empty text.
     Repeated rows get equal answers; other columns are ignored.
     """
-    bodies = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("body"))
+    bodies = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("body"))
     return bodies.mapInArrow(partial(_coded_batches, definition=definition),
                              "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

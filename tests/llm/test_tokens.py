@@ -36,8 +36,8 @@ def test_random_words_encode_like_the_library():
     rng = random.Random(1)
     letters = ["a", "b", "th", "e", "É", "ß", "İ", "Σ", "漢", "́", "'s", "1", "½", "<|", "😀", "ﬁ", "!", "aaa", "ª"]
     words = ["".join(rng.choices(letters, k=rng.randint(1, 8))) for _ in range(3000)]
-    found, tokenizer = word_bpe.WordEncoder(tokenizer_definition()).encode_chunks(words), library()
-    assert all(found[w] == tokenizer.encode(w, add_special_tokens=False).ids for w in words)
+    found, tokenizer = word_bpe.WordEncoder(tokenizer_definition()).encode_units({w.encode() for w in words}), library()
+    assert all(found[w.encode()] == tokenizer.encode(w, add_special_tokens=False).ids for w in words)
 
 
 def test_unigram_counts_equal_the_library_with_many_ties(docs_of, odd_texts):
