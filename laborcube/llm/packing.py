@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -23,9 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from laborcube.llm.tables import text_or_empty
+from laborcube.llm.word_bpe import text_units
 
 #: Above this many remembered words, a task keeps only those of its current texts.
-REMEMBERED_CHUNKS = 150_000
+REMEMBERED_WORDS = 150_000
+#: Words encoded in one call.
+TOGETHER = 500
 #: Examples packed together; a task packs its rows window by window.
 WINDOW = 1024
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -99,10 +101,10 @@ def powers_of_two(sequence: list[tuple[int, int, int]], size: int) -> list[list[
     return cuts
 
 
-class ChunkTokens:
+class TextTokens:
     """Token ids of whole texts as 32-bit numbers, remembered per word.
 
-    ``definition`` is the JSON text of a tokenizer whose tokens never span white space.
+    ``definition`` is the JSON text of a word-level byte-pair tokenizer, see :func:`text_units`.
     """
 
     def __init__(self, definition: str):
@@ -110,23 +112,38 @@ class ChunkTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.memory: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        if len(self.memory) > REMEMBERED_CHUNKS:
-            current = set().union(*split)
-            self.memory = {c: ids for c, ids in self.memory.items() if c in current}
-        new = list(set().union(*split) - self.memory.keys())
-        for at in range(0, len(new), 4000):
-            part = new[at: at + 4000]
-            coded = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-            self.memory.update((c, array("I", e.ids).tobytes()) for c, e in zip(part, coded))
-        return [b"".join(map(self.memory.__getitem__, chunks)) for chunks in split]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.memory: dict[str | bytes, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _remember(self, units: set[str | bytes]) -> None:
+        """Encode new units: words a few hundred at a time, cut again at the tokens that end a word."""
+        words = [u for u in units if isinstance(u, str)]
+        for at in range(0, len(words), TOGETHER):
+            some = words[at: at + TOGETHER]
+            (ids,) = self._encode([" ".join(some)])
+            raw, stops = ids.tobytes(), ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            self.memory.update((w, raw[i:j]) for w, i, j in zip(some, [0, *stops], stops))
+        chunks = [u for u in units if isinstance(u, bytes)]
+        for at in range(0, len(chunks), TOGETHER):
+            some = chunks[at: at + TOGETHER]
+            self.memory.update((c, ids.tobytes()) for c, ids in zip(some, self._encode([c.decode() for c in some])))
+
+    def __call__(self, texts: Sequence[str]) -> list[bytes]:
+        split = [text_units(text) for text in texts]
+        current = set().union(*split)
+        if len(self.memory) > REMEMBERED_WORDS:
+            self.memory = {u: self.memory[u] for u in current & self.memory.keys()}
+        self._remember(current - self.memory.keys())
+        return [b"".join(map(self.memory.__getitem__, units)) for units in split]
 
 
 def _packed_batches(batches: Iterator[pa.RecordBatch], definition: str, end: int, limits: tuple[int, int, int]) -> Iterator[pa.RecordBatch]:
-    encode, size = ChunkTokens(definition), limits[0]
+    encode, size = TextTokens(definition), limits[0]
     sequence_id = TaskContext.get().partitionId() << 33
     mark = end.to_bytes(4, "little")
     for batch in batches:
@@ -160,7 +177,7 @@ def pack_documents(docs: DataFrame, definition: str, end: int = 1, size: int = 2
     bear loss. A null or empty text is the single id ``end``; a repeated row is packed again. Rows
     are packed where they are read, so nothing is shuffled. Other columns are ignored.
     """
-    bodies = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("body"))
+    bodies = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("body"))
     return bodies.mapInArrow(partial(_packed_batches, definition=definition, end=end, limits=(size, segments, size)), PIECE)
 
 
