@@ -1,57 +1,32 @@
 """Text expressions: white-space trimming, accent-free place keys and display formats.
 
-Spark has no Unicode normalisation function, so accent folding is a ``translate`` whose
-table is generated once, on the driver, from Python's ``unicodedata`` for the Latin,
-punctuation and full-width blocks. It stays a pure JVM expression with no Python UDF.
+Spark has no Unicode normalisation function, so accents are folded by a vectorised function.
+It is meant for place names, of which there are few; nothing else here leaves the JVM.
 """
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Java regex: any Unicode white space at either end of a text.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _ANY_SPACE_RUN = r"(?U)\s+"
 
-# Code point blocks whose compatibility decomposition the place keys fold.
-_FOLD_BLOCKS = [(0x00A0, 0x024F), (0x1E00, 0x1EFF), (0x2000, 0x206F), (0xFF01, 0xFF5E)]
-
 
 def trim_all(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (spaces, tabs, no-break spaces)."""
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-@functools.lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Single-character and multi-character NFKD foldings, combining marks dropped."""
-    src, dst, multi = [], [], []
-    for low, high in _FOLD_BLOCKS:
-        for cp in range(low, high + 1):
-            ch = chr(cp)
-            folded = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
-            if folded == ch:
-                continue
-            if len(folded) == 1:
-                src.append(ch)
-                dst.append(folded)
-            else:
-                multi.append((ch, folded))
-    return "".join(src), "".join(dst), tuple(multi)
-
-
-def fold_accents(c: Column) -> Column:
-    """Compatibility-decompose Latin text and drop its combining marks."""
-    src, dst, multi = _fold_tables()
-    out = F.translate(c, src, dst)
-    for ch, folded in multi:
-        out = F.replace(out, F.lit(ch), F.lit(folded))
-    # Marks that arrive already decomposed.
-    return F.regexp_replace(out, r"\p{M}", "")
+@F.pandas_udf(StringType())
+def fold_accents(names: pd.Series) -> pd.Series:
+    """Decompose each text by Unicode compatibility (NFKD) and drop its combining marks."""
+    return names.str.normalize("NFKD").map(lambda n: "".join(x for x in n if not unicodedata.combining(x)), na_action="ignore")
 
 
 def geo_key(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from laborcube.functions.periods import period
 from laborcube.functions.recodes import AGE_BAND_NAMES
-from laborcube.schema import BREAKDOWNS, MEASURES, PLACE_COLUMN
+from laborcube.schema import BREAKDOWNS, CROSSABLE_BREAKDOWNS, MEASURES, PLACE_COLUMN
 
 HEADLINE_MEASURES = ["unemployment_rate", "employment_rate", "participation_rate", "informality_rate",
                      "population", "employed", "unemployed", "median_income"]
@@ -93,6 +93,17 @@ def demographic_drilldown(cube: DataFrame, base: str = "sexo_edad", level: str =
     return _fallback(local, national, "place", "national")
 
 
+def for_place(cube: DataFrame, level: str, place: str | None) -> DataFrame:
+    """The cube with the place's own demographic breakdowns in place of the national ones, where it has them."""
+    if place is None:
+        return cube
+    prefix = "dpto" if level in ("dpto", "departamento") else "ciudad"
+    names = [f"{prefix}_{base}" for base in CROSSABLE_BREAKDOWNS]
+    local = (cube.where(F.col("dimension").isin(names) & (F.col(PLACE_COLUMN[prefix]) == place))
+             .withColumn("dimension", F.substring("dimension", len(prefix) + 2, 100)))
+    return cube.join(local.select("dimension").distinct(), "dimension", "left_anti").unionByName(local)
+
+
 def trend_series(cube: DataFrame, level: str = "departamento", place: str | None = None,
                  years: Iterable[int] | None = None, selected_month: int = 6) -> DataFrame:
     """Monthly rates of the active place over every month of the chosen years."""
@@ -130,6 +141,18 @@ def kpi_deltas(cube: DataFrame, level: str = "departamento", place: str | None =
         F.when(delta > 0, "up").when(delta < 0, "down").when(delta == 0, "flat").alias("direction"))
 
 
+def year_over_year(cube: DataFrame, level: str = "departamento", place: str | None = None,
+                       years=None, months=None, columns=(2022, 2023, 2024, 2025)) -> DataFrame:
+    """Context unemployment rate per month with one column per year, if the slice spans years."""
+    ctx = in_periods(dated(territory_context(cube, level, place, years)), None, months)
+    spans = ctx.agg(F.count_distinct("year")).scalar() > 1
+    return (ctx.where(spans).groupBy("month")
+            .agg(*[F.max(F.when(F.col("year") == y, F.col("unemployment_rate"))).alias(f"rate_{y}")
+                   for y in columns])
+            .select(F.col("month").cast("int"), *[F.col(f"rate_{y}").cast("double") for y in columns])
+            .orderBy("month"))
+
+
 # ---------------------------------------------------------------------------- territories
 
 def latest_by_territory(cube: DataFrame, measure: str = "unemployment_rate", level: str = "departamento",
@@ -329,7 +352,8 @@ def publication_rows(cube: DataFrame, dimension: str = "departamento", label: st
 # ---------------------------------------------------------------------------- gender and age gaps
 
 def _sex_pivot(rows: DataFrame, women: str, men: str, measures: Sequence[str]) -> DataFrame:
-    aggs = []
+    sex = F.col("P3271_label")
+    aggs = [F.count_distinct(F.when(sex.isin(women, men), sex)).alias("__sexes")]
     for m in measures:
         aggs.append(F.max(F.when(F.col("P3271_label") == women, F.col(m))).alias(f"{m}__w"))
         aggs.append(F.max(F.when(F.col("P3271_label") == men, F.col(m))).alias(f"{m}__m"))
@@ -342,21 +366,27 @@ def _income_gap(w: Column, m: Column) -> Column:
 
 def gender_gap_latest(cube: DataFrame, years=None, months=None, level: str = "ciudad", place: str | None = None,
                       women: str = "Mujer", men: str = "Hombre") -> DataFrame:
-    """Women minus men at the latest period, and women's income relative to men's."""
+    """Women minus men at the latest period, and women's income relative to men's.
+
+    One row; all its columns are null if a sex has no row at that period.
+    """
     rows = demographic_drilldown(cube, "sexo", level, place, years, months)
     per = _sex_pivot(rows, women, men, ["unemployment_rate", "employment_rate", "informality_rate", "median_income"])
     per = per.select(
-        "period",
+        "period", "__sexes",
         (F.col("unemployment_rate__w") - F.col("unemployment_rate__m")).alias("td_gap"),
         (F.col("employment_rate__w") - F.col("employment_rate__m")).alias("to_gap"),
         (F.col("informality_rate__w") - F.col("informality_rate__m")).alias("informality_gap"),
         _income_gap(F.col("median_income__w"), F.col("median_income__m")).alias("income_gap_pct"),
         (F.col("median_income__w").isNotNull() | F.col("median_income__m").isNotNull()).alias("__has_income"))
     latest = F.struct("period", "td_gap", "to_gap", "informality_gap", "income_gap_pct")
+    both = F.col("__both") == 2
     return per.agg(
+        F.max_by(F.col("__sexes"), F.col("period")).alias("__both"),
         F.max_by(latest, F.col("period")).alias("x"),
         F.max_by(F.col("income_gap_pct"), F.when(F.col("__has_income"), F.col("period"))).alias("income_gap_pct_last"),
-    ).select("x.*", "income_gap_pct_last")
+    ).select(*[F.when(both, F.col(f"x.{c}")).alias(c) for c in ("period", "td_gap", "to_gap", "informality_gap", "income_gap_pct")],
+             F.when(both, F.col("income_gap_pct_last")).alias("income_gap_pct_last"))
 
 
 def gender_gap_series(cube: DataFrame, years=None, months=None, women: str = "Mujer", men: str = "Hombre") -> DataFrame:

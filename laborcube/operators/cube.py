@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from laborcube.functions.recodes import age_band, youth_band
 from laborcube.operators.joins import null_safe_join
 from laborcube.operators.measures import adult, flag, rate_columns, time_keys, with_formality
-from laborcube.operators.median import median_from_value_weights, valid_pair, weight_units
+from laborcube.operators.median import median_from_value_weights, valid_pair
 from laborcube.session import work_dir
 from laborcube.schema import AGE, BREAKDOWNS, CUBE_COLUMNS, INCOME, LABEL_COLUMNS, MEASURES, WEIGHT, YEAR
 
@@ -126,7 +126,7 @@ def indicator_cube(labelled: DataFrame, breakdowns: Mapping[str, Sequence[str]]
     # income is an extra grouping key, set only for employed people with a valid income.
     rows = df.select(YEAR, "month", *labels, *measure_terms(df),
                      F.when(income_counts(df), F.col(INCOME).cast("double")).alias("__v"),
-                     F.when(income_counts(df), weight_units(F.col(WEIGHT))).alias("__w"))
+                     F.when(income_counts(df), F.col(WEIGHT).cast("double")).alias("__w"))
     sums = [F.sum(c).alias(c) for c in MEASURE_TERMS]
     cells = _grouping_sets_agg(rows, use, labels, ["__v"], [*sums, F.sum("__w").alias("__wv")])
     # One expansion of the person rows feeds both the totals and the medians. The cell table

@@ -1,25 +1,17 @@
 """Attach text labels to coded survey columns.
 
-The label mappings are a dictionary: their size is set by the codebook, not by the
-survey. They are fetched once (a single small action, capped by a row limit) and each
-labelled variable becomes a map lookup expression, so labelling is a pure projection of
-the person rows: no join, no shuffle, and it stays inside the scan's generated code. A
-dictionary larger than the cap falls back to one broadcast equi-join per variable.
+Each labelled variable is one left equi-join with its part of the dictionary. Spark broadcasts a
+part when it is small and shuffles it when it is not, so there is one way for every size.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborcube.schema import LABELLED_VARIABLES
-from laborcube.session import BROADCAST_ROW_LIMIT
-
-# Largest dictionary embedded as lookup expressions; beyond it, broadcast joins are used.
-MAP_LOOKUP_LIMIT = 20_000
 
 
 def code_text(variable: str) -> Column:
@@ -27,51 +19,20 @@ def code_text(variable: str) -> Column:
     return F.col(variable).cast("string")
 
 
-def label_lookup(pairs: dict[str, str | None], code: Column) -> Column:
-    """The label of ``code`` in a code -> label dictionary; null for unknown codes and null.
-
-    Two literal arrays (codes, labels) rather than a literal map: array literals compare by
-    value, so identical lookups in two branches of a plan let Spark reuse their exchanges.
-    """
-    items = sorted(pairs.items())
-    codes = F.array(*[F.lit(k) for k, _ in items])
-    labels = F.array(*[F.lit(v).cast("string") for _, v in items])
-    pos = F.array_position(codes, code).cast("int")
-    return F.when(pos > 0, F.element_at(labels, pos))
-
-
 def apply_labels(persons: DataFrame, mappings: DataFrame,
                  variables: Iterable[str] = LABELLED_VARIABLES) -> DataFrame:
     """Add ``<V>_label`` beside each listed coded column ``V``, keeping the codes.
 
     The label is that of the mapping pair whose code equals the text form of the value;
-    unknown codes and nulls get a null label. Variables absent from the data or from the
-    mappings are skipped. Rows are unchanged otherwise.
+    unknown codes and nulls get a null label. ``mappings`` has one label per variable and code.
+    Variables absent from the data or from the mappings are skipped. Rows are unchanged otherwise.
     """
     wanted = [v for v in variables if v in persons.columns]
-    if not wanted:
-        return persons
-    lookup = mappings.where(F.col("variable").isin(wanted)).select("variable", "code", "label")
-    rows = lookup.limit(MAP_LOOKUP_LIMIT + 1).collect()
-    if len(rows) <= MAP_LOOKUP_LIMIT:
-        by_var: dict[str, dict[str, str | None]] = defaultdict(dict)
-        for r in rows:
-            by_var[r["variable"]][r["code"]] = r["label"]
-        return persons.select("*", *[label_lookup(by_var[v], code_text(v)).alias(f"{v}_label")
-                                     for v in wanted if v in by_var])
-    return _apply_labels_by_join(persons, lookup, wanted)
-
-
-def _apply_labels_by_join(persons: DataFrame, lookup: DataFrame, wanted: list[str]) -> DataFrame:
-    """Label through one left equi-join per variable (for very large dictionaries)."""
-    sizes = {r[0]: r[1] for r in lookup.groupBy("variable").count().collect()}
+    lookup = mappings.where(F.col("variable").isin(wanted))
+    known = {r["variable"] for r in lookup.select("variable").distinct().collect()} if wanted else set()
     out = persons
-    for v in wanted:
-        if v not in sizes:
-            continue
-        side = lookup.where(F.col("variable") == v).select(
+    for v in (v for v in wanted if v in known):
+        part = lookup.where(F.col("variable") == v).select(
             F.col("code").alias(f"__code_{v}"), F.col("label").alias(f"{v}_label"))
-        if sizes[v] <= BROADCAST_ROW_LIMIT:
-            side = F.broadcast(side)
-        out = out.join(side, code_text(v) == F.col(f"__code_{v}"), "left").drop(f"__code_{v}")
+        out = out.join(part, code_text(v) == F.col(f"__code_{v}"), "left").drop(f"__code_{v}")
     return out

@@ -15,9 +15,9 @@ a group into one task, and a national group can hold a third or more of all rows
 3. The bucket whose running sum first reaches the target holds the answer. Only that
    bucket's distinct values (all within 0.02% of each other) are ranked.
 
-Weights are summed exactly as whole micro-units (``bigint``), so a result never depends
-on the order in which partitions are added up and a median sitting exactly at one half
-stays put; long sums also stay inside Spark's fast code-generated arithmetic.
+Weights are summed as doubles, so weights of any size count. Partitions may be added up in
+any order, which moves the last digits of a sum; a running weight therefore reaches its
+target when it is within ``SLACK`` of it, and a median sitting exactly at one half stays put.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from laborcube.operators.joins import null_safe_join
 
 
-WEIGHT_UNITS = 1_000_000  # a weight is summed as round(weight x 10^6), exactly
+SLACK = 1e-11  # share of a group's weight that rounding in sums may move
 BUCKETS_PER_OCTAVE = 4096
 _SIGN_OFFSET = 1 << 33  # larger than any |floor(log2|v| * 4096)| of a double
 
@@ -45,11 +45,6 @@ def valid_pair(value: Column, weight: Column) -> Column:
     return finite(value) & finite(weight) & (weight > 0)
 
 
-def weight_units(w: Column) -> Column:
-    """A weight as whole micro-units, the exact form in which weights are summed."""
-    return F.round(w * WEIGHT_UNITS).cast("bigint")
-
-
 def value_bucket(v: Column) -> Column:
     """Order-preserving bucket code of a double (non-decreasing in ``v``)."""
     e = F.floor(F.log2(F.abs(v)) * BUCKETS_PER_OCTAVE)
@@ -68,11 +63,10 @@ def value_weights(df: DataFrame, keys: Sequence[str], value: str, weight: str |
     """
     v = F.col(value)
     if weight is None:
-        rows, w = df.where(finite(v)), F.lit(1)
+        rows, w = df.where(finite(v)), F.lit(1.0)
     else:
-        rows, w = df.where(valid_pair(v, F.col(weight))), F.col(weight)
-    units = F.lit(1).cast("bigint") if weight is None else weight_units(w)
-    return rows.groupBy(*keys, v.cast("double").alias("__v")).agg(F.sum(units).alias("__wv"))
+        rows, w = df.where(valid_pair(v, F.col(weight))), F.col(weight).cast("double")
+    return rows.groupBy(*keys, v.cast("double").alias("__v")).agg(F.sum(w).alias("__wv"))
 
 
 def _bucket_sums(vw: DataFrame) -> DataFrame:
@@ -99,12 +93,17 @@ def _unpack(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"__gk.{k}").alias(k) for k in keys], *[c for c in df.columns if c != "__gk"])
 
 
+def _first_reached(reach: Column) -> Column:
+    """The crossing bucket's smallest value that reaches the target; its last one, should rounding leave none."""
+    return F.coalesce(F.min(F.when(reach, F.col("__v"))), F.max("__v"))
+
+
 def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[Column, int]]) -> DataFrame:
     """Smallest value per group whose running weight reaches each target.
 
     ``targets`` maps an output column to ``(numerator, denominator)``: the value reached is
     the smallest ``v`` with ``denominator * weight(<= v) >= numerator``. Both may refer to
-    ``__tot``, the group's total weight: the median is ``(__tot, 2)``. One row per group.
+    ``__tot``, the group's total weight: the median is ``(__tot, 2)`` less the slack. One row per group.
 
     Shuffles: buckets by (group, bucket); running sums by group (the crossing bucket is
     found by a second window on the same partitioning); the crossing bucket's values
@@ -115,12 +114,12 @@ def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[
     if len(targets) == 1:
         ((name, (num, den)),) = targets.items()
         per_target = sums.select("__gk", "__b", "__wb", "__cum", F.lit(name).alias("__t"),
-                                 num.cast("bigint").alias("__num"), F.lit(den).cast("bigint").alias("__den"))
+                                 num.cast("double").alias("__num"), F.lit(den).alias("__den"))
     else:
         per_target = sums.select(
             "__gk", "__b", "__wb", "__cum",
-            F.explode(F.array(*[F.struct(F.lit(name).alias("__t"), num.cast("bigint").alias("__num"),
-                                         F.lit(den).cast("bigint").alias("__den"))
+            F.explode(F.array(*[F.struct(F.lit(name).alias("__t"), num.cast("double").alias("__num"),
+                                         F.lit(den).alias("__den"))
                                 for name, (num, den) in targets.items()])).alias("__target"))
         per_target = per_target.select("__gk", "__b", "__wb", "__cum", "__target.*")
     reached = F.when(F.col("__cum") * F.col("__den") >= F.col("__num"), F.col("__b"))
@@ -133,7 +132,7 @@ def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[
         F.sum("__wv").over(Window.partitionBy("__gk", "__b", "__t").orderBy("__v")
                            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     reach = (F.col("__before") + F.col("__cum_in")) * F.col("__den") >= F.col("__num")
-    found = ranked.groupBy("__gk", "__b", "__t").agg(F.min(F.when(reach, F.col("__v"))).alias("__value"))
+    found = ranked.groupBy("__gk", "__b", "__t").agg(_first_reached(reach).alias("__value"))
     if len(targets) == 1:
         return _unpack(found.select("__gk", F.col("__value").alias(next(iter(targets)))), keys)
     return _unpack(found.groupBy("__gk").agg(
@@ -142,7 +141,7 @@ def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[
 
 def median_from_value_weights(vw: DataFrame, keys: Sequence[str], out: str = "median") -> DataFrame:
     """Exact weighted median per group from (keys, __v, __wv) rows; one row per group."""
-    return rank_values(vw, keys, {out: (F.col("__tot"), 2)})
+    return rank_values(vw, keys, {out: (F.col("__tot") * (1 - SLACK), 2)})
 
 
 def weighted_median(df: DataFrame, keys: Sequence[str], value: str, weight: str,
@@ -155,17 +154,15 @@ def approx_weighted_median(df: DataFrame, keys: Sequence[str], value: str, weigh
                            out: str = "median", rank_error: float = 0.01) -> DataFrame:
     """Weighted median within ``rank_error`` of the total weight from one half.
 
-    One aggregation to value buckets settles almost every group: the crossing bucket's
+    Weights are summed per distinct value, then per value bucket, which settles almost every group: the crossing bucket's
     largest value when its running sum is at most (1/2 + rank_error) of the total, its
     smallest value when the weight before it is at least (1/2 - rank_error), or its only
     value. A group whose crossing bucket is heavy and mixed is ranked exactly over that
-    one bucket, whose rows are found again by a join with the (small) set of such groups.
+    one bucket, whose values are found again by a join with the (small) set of such groups.
     """
-    v, w = F.col(value), F.col(weight)
-    valid = _pack(df.where(valid_pair(v, w)).select(*keys, v.cast("double").alias("__v"),
-                                                    weight_units(w).alias("__wv")), keys)
+    valid = _pack(value_weights(df, keys, value, weight), keys)
     sums = _bucket_sums(valid)
-    first = sums.withColumn("__first", F.min(F.when(F.col("__cum") * 2 >= F.col("__tot"), F.col("__b")))
+    first = sums.withColumn("__first", F.min(F.when(F.col("__cum") * 2 >= F.col("__tot") * (1 - SLACK), F.col("__b")))
                             .over(Window.partitionBy("__gk")))
     crossing = first.where(F.col("__b") == F.col("__first")).withColumn("__before", F.col("__cum") - F.col("__wb"))
     hi = F.col("__cum") <= F.col("__tot") * F.lit(0.5 + rank_error)
@@ -174,14 +171,13 @@ def approx_weighted_median(df: DataFrame, keys: Sequence[str], value: str, weigh
     settled = crossing.where(hi | lo | single).select(
         "__gk", F.when(single | hi, F.col("__bmax")).otherwise(F.col("__bmin")).alias(out))
     heavy = crossing.where(~(hi | lo | single)).select("__gk", "__b", "__before", "__tot")
-    rows = valid.withColumn("__b", value_bucket(F.col("__v"))).join(heavy, ["__gk", "__b"], "inner")
-    vw = rows.groupBy("__gk", "__b", "__before", "__tot", "__v").agg(F.sum("__wv").alias("__wv"))
-    ranked = vw.withColumn(
+    inside = valid.withColumn("__b", value_bucket(F.col("__v"))).join(heavy, ["__gk", "__b"], "inner")
+    ranked = inside.withColumn(
         "__cum_in",
         F.sum("__wv").over(Window.partitionBy("__gk", "__b").orderBy("__v")
                            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    reach = (F.col("__before") + F.col("__cum_in")) * 2 >= F.col("__tot")
-    refined = ranked.groupBy("__gk", "__b").agg(F.min(F.when(reach, F.col("__v"))).alias(out)).drop("__b")
+    reach = (F.col("__before") + F.col("__cum_in")) * 2 >= F.col("__tot") * (1 - SLACK)
+    refined = ranked.groupBy("__gk", "__b").agg(_first_reached(reach).alias(out)).drop("__b")
     return _unpack(settled.unionByName(refined), keys)
 
 

@@ -53,23 +53,25 @@ def view_tables(cube: DataFrame, view: str, sel: Selection | None = None, wages:
     """The named chart tables of one view."""
     sel = sel or Selection()
     lvl = "ciudad" if sel.level == "ciudad" else "dpto"
+    here = an.for_place(cube, sel.level, sel.place)
     if view == "overview":
         out = {
             "kpis": an.kpi_deltas(cube, sel.level, sel.place, sel.years, sel.months or [sel.selected_month]),
             "trend": an.trend_series(cube, sel.level, sel.place, sel.years, sel.selected_month),
+            "year_over_year": an.year_over_year(cube, sel.level, sel.place, sel.years, sel.months),
         }
         out.update(_maps(cube, sel, sel.measure, shapes, points))
         return out
     if view == "population":
         return {
-            "population_by_period": an.population_by_period(cube, None, None, sel.years, sel.months),
-            "shares": an.category_share(cube, years=sel.years, months=sel.months),
+            "population_by_period": an.population_by_period(here, years=sel.years, months=sel.months),
+            "shares": an.category_share(here, years=sel.years, months=sel.months),
             "pyramid": an.age_sex_pyramid(cube, "population", lvl, sel.place, sel.years, sel.months),
-            "by_education": an.period_mean_by_category(cube, "educacion", "P3042_label", "population",
+            "by_education": an.period_mean_by_category(here, "educacion", "P3042_label", "population",
                                                        years=sel.years, months=sel.months),
-            "by_marital_status": an.period_mean_by_category(cube, "estado_civil", "P6070_label", "population",
+            "by_marital_status": an.period_mean_by_category(here, "estado_civil", "P6070_label", "population",
                                                             years=sel.years, months=sel.months),
-            "composition": an.composition_shares(cube, sel.years, sel.months),
+            "composition": an.composition_shares(here, sel.years, sel.months),
             **_maps(cube, sel, "population", shapes, None),
         }
     if view == "employed":
@@ -80,9 +82,9 @@ def view_tables(cube: DataFrame, view: str, sel: Selection | None = None, wages:
             "top_informal_sectors": an.top_sectors_informal(cube, sel.years, sel.months),
             "top_cities": an.top_cities(cube, sel.years, sel.months, measures=("employed",)),
             "pyramid": an.age_sex_pyramid(cube, "employed", lvl, sel.place, sel.years, sel.months),
-            "by_position": an.period_mean_by_category(cube, "posicion_ocupacional", "P6430_label", "employed",
+            "by_position": an.period_mean_by_category(here, "posicion_ocupacional", "P6430_label", "employed",
                                                       years=sel.years, months=sel.months),
-            "by_education": an.period_mean_by_category(cube, "educacion", "P3042_label", "employed",
+            "by_education": an.period_mean_by_category(here, "educacion", "P3042_label", "employed",
                                                        years=sel.years, months=sel.months),
         }
         if wages is not None:
@@ -96,7 +98,7 @@ def view_tables(cube: DataFrame, view: str, sel: Selection | None = None, wages:
             "trend": an.trend_series(cube, sel.level, sel.place, sel.years, sel.selected_month),
             "pyramid": an.age_sex_pyramid(cube, "unemployed", lvl, sel.place, sel.years, sel.months),
             "top_cities": an.top_cities(cube, sel.years, sel.months, measures=("unemployed",)),
-            "by_education": an.period_mean_by_category(cube, "educacion", "P3042_label", "unemployed",
+            "by_education": an.period_mean_by_category(here, "educacion", "P3042_label", "unemployed",
                                                        years=sel.years, months=sel.months),
             "inactivity": deps.select("period", "DPTO_label",
                                       ratio(F.col("inactive"), F.col("working_age")).alias("inactivity_rate")),
@@ -105,9 +107,9 @@ def view_tables(cube: DataFrame, view: str, sel: Selection | None = None, wages:
     if view == "gaps":
         out = {
             "gender_gap_latest": an.gender_gap_latest(cube, sel.years, sel.months, lvl, sel.place),
-            "gender_gap_series": an.gender_gap_series(cube, sel.years, sel.months),
+            "gender_gap_series": an.gender_gap_series(here, sel.years, sel.months),
             "series_by_sex": an.series_by_sex(cube, sel.years, sel.months, lvl, sel.place),
-            "youth_gap": an.youth_gap(cube, sel.years, sel.months),
+            "youth_gap": an.youth_gap(here, sel.years, sel.months),
             "regional_gap": an.regional_gap(cube, sel.years, sel.months),
         }
         if wages is not None:

@@ -17,10 +17,10 @@ from laborcube.operators.cube import add_bands, indicator_cube
 from laborcube.operators.labels import apply_labels
 from laborcube.operators.measures import with_formality
 from laborcube.schema import DEFAULT_YEARS, LABELLED_VARIABLES
-from laborcube.session import read_table, work_dir
+from laborcube.session import read_table, table_version, work_dir
 from laborcube.sources.waves import load_survey_waves
 
-_CUBES: dict[tuple[str, str], DataFrame] = {}
+_CUBES: dict[tuple[str, str], tuple[list[tuple], DataFrame]] = {}
 
 
 def persons(spark: SparkSession, folder: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -51,7 +51,7 @@ def labelled_from(people: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The indicator cube over all person rows of a folder, built once per session.
+    """The indicator cube over all person rows of a folder, built once per session and state of its tables.
 
     The cube is checkpointed into the session's shared work folder: later queries (and
     their subqueries) read the small materialised cube instead of recomputing its
@@ -59,6 +59,7 @@ def cube(spark: SparkSession, folder: str) -> DataFrame:
     """
     work_dir(spark)
     key = (spark.sparkContext.applicationId, folder)
-    if key not in _CUBES:
-        _CUBES[key] = indicator_cube(labelled(spark, folder)).checkpoint(eager=True)
-    return _CUBES[key]
+    versions = [table_version(spark, folder, name) for name in ("survey_persons", "codebook_entries")]
+    if key not in _CUBES or _CUBES[key][0] != versions:
+        _CUBES[key] = versions, indicator_cube(labelled(spark, folder)).checkpoint(eager=True)
+    return _CUBES[key][1]

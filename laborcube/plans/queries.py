@@ -283,19 +283,7 @@ def dimension_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """National unemployment rate by calendar month, one column per year."""
-    return year_over_year_for(pipeline.cube(spark, folder))
-
-
-def year_over_year_for(cube: DataFrame, level: str = "departamento", place: str | None = None,
-                       years=None, months=None, columns=(2022, 2023, 2024, 2025)) -> DataFrame:
-    """Context unemployment rate per month with one column per year, if the slice spans years."""
-    ctx = an.in_periods(an.dated(an.territory_context(cube, level, place, years)), None, months)
-    spans = ctx.agg(F.count_distinct("year")).scalar() > 1
-    return (ctx.where(spans).groupBy("month")
-            .agg(*[F.max(F.when(F.col("year") == y, F.col("unemployment_rate"))).alias(f"rate_{y}")
-                   for y in columns])
-            .select(F.col("month").cast("int"), *[F.col(f"rate_{y}").cast("double") for y in columns])
-            .orderBy("month"))
+    return an.year_over_year(pipeline.cube(spark, folder))
 
 
 def period_mean_by_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup tables (such as label dictionaries) are broadcast only when a count proves them
-# at most this many rows; otherwise Spark picks a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
@@ -24,6 +20,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Changes whenever a file of the table does: number of files and a digest of names, times and sizes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name))
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from laborcube.operators import analytics as an
+from laborcube.plans.dashboard import Selection, view_tables
 from laborcube.schema import CUBE_COLUMNS, cube_schema
 
 
@@ -92,8 +93,7 @@ def test_gender_gap_and_shares(cube):
 
 
 def test_year_over_year_and_members(cube):
-    from laborcube.plans.queries import year_over_year_for
-    yoy = {r.month: (r.rate_2024, r.rate_2025) for r in year_over_year_for(cube).collect()}
+    yoy = {r.month: (r.rate_2024, r.rate_2025) for r in an.year_over_year(cube).collect()}
     assert yoy == {5: (None, 9.0), 6: (10.0, 8.0)}
     members = {(r.kind, r.member) for r in an.dimension_members(cube, "departamento", "DPTO_label").collect()}
     assert ("year", "2024") in members and ("month", "5") in members and ("label", "Oeste") in members
@@ -104,3 +104,19 @@ def test_minimum_wage(spark, cube):
     wages = spark.createDataFrame([(2024, 1300.0), (2023, 1160.0)], "year int, amount double")
     series = [(str(r.period), r.minimum_wage) for r in an.minimum_wage_series(cube, wages).collect()]
     assert series == [("2025-06-01", 1300.0)]
+
+
+def test_gender_gap_needs_both_sexes_at_the_latest_period(spark, cube):
+    assert an.gender_gap_latest(cube).first().td_gap == 2.0
+    assert tuple(an.gender_gap_latest(cube, months=[5]).first()) == (None,) * 6
+
+
+def test_tables_of_a_chosen_place(spark, cube):
+    local = spark.createDataFrame([
+        cube_row("dpto_sexo", 2025, 6, DPTO_label="Norte", P3271_label="Mujer", population=17.0),
+        cube_row("dpto_sexo", 2025, 6, DPTO_label="Sur", P3271_label="Mujer", population=99.0)], cube_schema())
+    tables = view_tables(cube.unionByName(local), "population", Selection(place="Norte"))
+    assert [r.population for r in tables["population_by_period"].collect()] == [17.0]
+    national = view_tables(cube.unionByName(local), "population")
+    assert [r.population for r in national["population_by_period"].collect()] == [160.0, 320.0]
+    assert "year_over_year" in view_tables(cube, "overview")

@@ -11,14 +11,14 @@ from laborcube.operators.labels import apply_labels
 COLS = ["row_order", "nombre_variable", "etiqueta_variable", "descripcion", "pregunta_literal", "tipo_variable",
         "codigo_categoria", "categoria"]
 
-# A small made-up dictionary sheet.
+# Made up for the test: a yes/no question without listed codes, zones and reasons.
 BASE = [
-    ("AREA", "Área", "05", "Medellín AM"),
-    ("AREA", "Área", "08", "Barranquilla AM"),
-    ("AREA", "Área", "11", "Bogotá DC"),
-    ("P6430", "Posición ocupacional", "1", "Empleado particular"),
-    ("P6430", "Posición ocupacional", "2", "Empleado del gobierno"),
     ("P3271", "Sexo", "", ""),
+    ("ZONA", "Zona de trabajo", "03", "Puerto"),
+    ("ZONA", "Zona de trabajo", "12", "Ladera"),
+    ("P7280", "Motivo de retiro", "4", "Estudio"),
+    ("P7280", "Motivo de retiro", "6", "Mudanza"),
+    ("ZONA", "Zona de trabajo", "90", "Frontera"),
 ]
 
 
@@ -28,9 +28,9 @@ def sheet(spark, entries):
 
 
 def test_leading_zero_kept(spark):
-    codes = [r.codigo_categoria for r in cb.clean_codebook(sheet(spark, BASE)).where("nombre_variable = 'AREA'")
+    codes = [r.codigo_categoria for r in cb.clean_codebook(sheet(spark, BASE)).where("nombre_variable = 'ZONA'")
              .collect()]
-    assert "05" in codes
+    assert "03" in codes
 
 
 def test_exact_repeats_removed(spark):
@@ -38,15 +38,15 @@ def test_exact_repeats_removed(spark):
 
 
 def test_conflict_reported(spark):
-    raw = sheet(spark, BASE + [("AREA", "Área", "05", "Otra ciudad")])
+    raw = sheet(spark, BASE + [("ZONA", "Zona de trabajo", "03", "Otro sitio")])
     with warnings.catch_warnings(record=True) as caught:
         warnings.simplefilter("always")
         rows = cb.codebook_conflicts(raw).collect()
     assert any("conflicting" in str(w.message) for w in caught)
     assert [(r.nombre_variable, r.codigo_categoria, r.n_rows, r.n_labels, r.first_label) for r in rows] == [
-        ("AREA", "05", 2, 2, "Medellín AM")]
-    clean = cb.clean_codebook(raw).where("nombre_variable = 'AREA' AND codigo_categoria = '05'").collect()
-    assert [r.categoria for r in clean] == ["Medellín AM"]
+        ("ZONA", "03", 2, 2, "Puerto")]
+    clean = cb.clean_codebook(raw).where("nombre_variable = 'ZONA' AND codigo_categoria = '03'").collect()
+    assert [r.categoria for r in clean] == ["Puerto"]
 
 
 def test_dirty_cells(spark):
@@ -59,7 +59,7 @@ def test_dirty_cells(spark):
 
 
 def test_idempotent(spark):
-    raw = sheet(spark, BASE + BASE + [("AREA", "Área", "05", "Otra ciudad")])
+    raw = sheet(spark, BASE + BASE + [("ZONA", "Zona de trabajo", "03", "Otro sitio")])
     once = cb.clean_codebook(raw)
     twice = cb.clean_codebook(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
@@ -75,7 +75,7 @@ def test_mappings_with_supplements(spark):
     assert got[("RAMA2D_R4", "96")][0] == "Artes, recreacion y otros servicios"
     assert got[("RAMA2D_R4", "0")][0] == "No clasificado"
     assert ("RAMA2D_R4", "4") not in got
-    assert got[("AREA", "05")] == ("Medellín AM", "codebook")
+    assert got[("ZONA", "03")] == ("Puerto", "codebook")
 
 
 def test_codebook_beats_supplement(spark):
@@ -86,35 +86,23 @@ def test_codebook_beats_supplement(spark):
 
 def test_labels(spark):
     maps = cb.label_mappings(cb.clean_codebook(sheet(spark, BASE)))
-    people = spark.createDataFrame([("05", 1, 1), ("08", 2, None), ("11", 9, 2), (None, None, 0)],
-                                   "AREA string, P6430 int, RAMA2D_R4 int")
-    out = apply_labels(people, maps, ["AREA", "P6430", "RAMA2D_R4", "P3271"]).collect()
-    assert [r.AREA for r in out] == ["05", "08", "11", None]
-    assert [r.AREA_label for r in out] == ["Medellín AM", "Barranquilla AM", "Bogotá DC", None]
-    assert [r.P6430_label for r in out] == ["Empleado particular", "Empleado del gobierno", None, None]
-    assert [r.RAMA2D_R4_label for r in out] == ["Agro, caza, pesca", None, "Agro, caza, pesca", "No clasificado"]
-    assert "P3271_label" not in out[0].asDict()
+    people = spark.createDataFrame([("03", 4, 1), ("12", 6, None), ("90", 9, 2), (None, None, 0)],
+                                   "ZONA string, P7280 int, RAMA2D_R4 int")
+    out = {r.ZONA: r for r in apply_labels(people, maps, ["ZONA", "P7280", "RAMA2D_R4", "P3271"]).collect()}
+    assert {zone: (r.ZONA_label, r.P7280_label, r.RAMA2D_R4_label) for zone, r in out.items()} == {
+        "03": ("Puerto", "Estudio", "Agro, caza, pesca"), "12": ("Ladera", "Mudanza", None),
+        "90": ("Frontera", None, "Agro, caza, pesca"), None: (None, None, "No clasificado")}
+    assert "P3271_label" not in out["03"].asDict()
 
 
 def test_coverage_and_metadata(spark):
     clean = cb.clean_codebook(sheet(spark, BASE))
     maps = cb.label_mappings(clean)
-    row = cb.codebook_coverage(["AREA", "P6430", "P3271", "OTRA"], maps, clean).first()
+    row = cb.codebook_coverage(["ZONA", "P7280", "P3271", "OTRA"], maps, clean).first()
     assert row.coverage == pytest.approx(0.75) and row.unmapped == ["OTRA"] and row.n_dictionary_only == 0
     empty = cb.codebook_coverage([], maps, clean).first()
     assert empty.coverage == 0.0 and empty.n_columns == 0
-    meta = cb.variable_metadata(clean).where(F.col("nombre_variable") == "AREA").collect()
-    assert len(meta) == 1 and meta[0].etiqueta_variable == "Área"
+    meta = cb.variable_metadata(clean).where(F.col("nombre_variable") == "ZONA").collect()
+    assert len(meta) == 1 and meta[0].etiqueta_variable == "Zona de trabajo"
     stats = cb.codebook_stats(clean).first()
     assert (stats.n_rows, stats.n_variables, stats.n_coded_variables) == (6, 3, 2)
-
-
-def test_labels_by_join_for_large_dictionaries(spark, monkeypatch):
-    from laborcube.operators import labels as lab
-    maps = cb.label_mappings(cb.clean_codebook(sheet(spark, BASE)))
-    people = spark.createDataFrame([("05", 1), ("08", 2), ("99", None)], "AREA string, P6430 int")
-    by_map = apply_labels(people, maps, ["AREA", "P6430"]).orderBy("AREA").collect()
-    monkeypatch.setattr(lab, "MAP_LOOKUP_LIMIT", 1)
-    by_join = lab.apply_labels(people, maps, ["AREA", "P6430"]).orderBy("AREA").collect()
-    assert [tuple(r) for r in by_map] == [tuple(r) for r in by_join]
-    assert [r.AREA_label for r in by_join] == ["Medellín AM", "Barranquilla AM", None]

@@ -1,21 +1,23 @@
-"""Weighted labour measures on the eight-person table with hand-computed answers."""
+"""Weighted labour measures on a small table with hand-computed answers."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from laborcube.operators.measures import dimension_indicators, labour_totals, population_totals
 
-# Eight made-up people interviewed in January 2022.
+# Made up for the test: four people in Norte and six in Sur, one of them a child.
 ROWS = [
     # FT, age, OCI, DSI, weight, income, city
-    (1, 20, 1, 0, 100.0, 1_500_000.0, "Bogota"),
-    (1, 30, 1, 0, 200.0, 2_000_000.0, "Bogota"),
-    (1, 45, 1, 0, 150.0, 1_800_000.0, "Medellin"),
-    (1, 60, 0, 1, 80.0, None, "Medellin"),
-    (0, 17, 0, 0, 50.0, None, "Bogota"),
-    (1, 25, 0, 1, 120.0, None, "Bogota"),
-    (0, 35, 1, 0, 90.0, 1_200_000.0, "Medellin"),
-    (0, 50, 1, 0, 110.0, 3_000_000.0, "Medellin"),
+    (1, 33, 1, 0, 40.0, 900_000.0, "Norte"),
+    (1, 51, 1, 0, 60.0, 2_500_000.0, "Norte"),
+    (1, 22, 0, 1, 25.0, None, "Norte"),
+    (0, 70, 0, 0, 75.0, None, "Norte"),
+    (1, 28, 1, 0, 30.0, 1_100_000.0, "Sur"),
+    (1, 39, 1, 0, 50.0, 700_000.0, "Sur"),
+    (1, 44, 1, 0, 20.0, None, "Sur"),
+    (1, 19, 0, 1, 50.0, None, "Sur"),
+    (0, 16, 0, 0, 30.0, None, "Sur"),
+    (0, 12, 0, 0, 20.0, None, "Sur"),
 ]
 
 
@@ -23,32 +25,25 @@ ROWS = [
 def people(spark):
     df = spark.createDataFrame(ROWS, "FT int, P6040 int, OCI int, DSI int, FEX_C18 double, P6500 double, "
                                      "AREA_label string")
-    return df.withColumn("year", F.lit(2022)).withColumn("MES", F.lit(1)).withColumn("PT", F.lit(1))
+    return df.withColumn("year", F.lit(2023)).withColumn("MES", F.lit(3)).withColumn("PT", F.lit(1))
 
 
 def test_national_measures(people):
-    row = dimension_indicators(people, [], "nacional").collect()[0]
-    assert row.population == 900
-    assert row.working_age == 900
-    assert row.labour_force == 650
-    assert row.employed == 650
-    assert row.unemployed == 200
-    assert row.inactive == 0 and row.informal == 0 and row.informality_rate == 0
-    assert row.unemployment_rate == pytest.approx(23.5294, abs=1e-4)
-    assert row.employment_rate == pytest.approx(72.2222, abs=1e-4)
-    assert row.participation_rate == pytest.approx(94.4444, abs=1e-4)
-    assert row.median_income == 1_800_000
+    row = dimension_indicators(people, [], "nacional").first()
+    assert (row.population, row.working_age, row.labour_force) == (400, 380, 275)
+    assert (row.employed, row.unemployed, row.inactive, row.informal, row.informality_rate) == (200, 75, 0, 0, 0)
+    assert row.unemployment_rate == pytest.approx(100 * 75 / 275)
+    assert row.employment_rate == pytest.approx(100 * 200 / 380)
+    assert row.participation_rate == pytest.approx(100 * 275 / 380)
+    # Weights by income: 50, 40, 30, 60. Exactly half of 180 is reached at the second.
+    assert row.median_income == 900_000
 
 
 def test_city_measures(people):
     rows = {r.AREA_label: r for r in dimension_indicators(people, ["AREA_label"], "ciudad").collect()}
-    assert rows["Bogota"].population == 470 and rows["Medellin"].population == 430
-    assert rows["Bogota"].unemployment_rate == pytest.approx(28.5714, abs=1e-4)
-    assert rows["Medellin"].unemployment_rate == pytest.approx(18.6047, abs=1e-4)
-    assert rows["Medellin"].participation_rate == pytest.approx(100.0)
-    assert rows["Bogota"].median_income == 2_000_000
-    assert rows["Medellin"].median_income == 1_800_000
-    assert all(r.participation_rate >= r.employment_rate for r in rows.values())
+    found = {c: (r.population, r.unemployment_rate, r.employment_rate, r.participation_rate, r.median_income) for c, r in rows.items()}
+    assert found == {"Norte": pytest.approx((200, 20, 50, 62.5, 2_500_000)),
+                     "Sur": pytest.approx((200, 100 / 3, 100 / 1.8, 150 / 1.8, 700_000))}
 
 
 def test_missing_columns_raise(people):
@@ -62,7 +57,7 @@ def test_group_without_adults_has_null_labour_measures(spark, people):
     child = people.limit(1).withColumn("P6040", F.lit(10)).withColumn("AREA_label", F.lit("Aldea"))
     rows = {r.AREA_label: r for r in dimension_indicators(people.unionByName(child), ["AREA_label"]).collect()}
     aldea = rows["Aldea"]
-    assert aldea.population == 100
+    assert aldea.population == 40
     assert aldea.working_age is None and aldea.employed is None and aldea.unemployment_rate is None
 
 
@@ -70,8 +65,8 @@ def test_null_month_forms_its_own_group_with_every_measure(people):
     lost = people.limit(2).withColumn("MES", F.lit(None).cast("int"))
     rows = dimension_indicators(people.unionByName(lost), [], "nacional").collect()
     unknown = [r for r in rows if r.month is None][0]
-    # Incomes 1.5M (weight 100) and 2.0M (weight 200): half the weight is reached at 2.0M.
-    assert unknown.population == 300 and unknown.median_income == 2_000_000
+    # Incomes 0.9M (weight 40) and 2.5M (weight 60): half the weight is reached at 2.5M.
+    assert unknown.population == 100 and unknown.median_income == 2_500_000
 
 
 def test_scaling_weights_leaves_rates_and_medians(people):
@@ -85,6 +80,6 @@ def test_scaling_weights_leaves_rates_and_medians(people):
 
 def test_totals_by_group(people):
     pop = {r.AREA_label: r for r in population_totals(people, ["AREA_label"]).collect()}
-    assert pop["Bogota"].labour_force == 420 and pop["Medellin"].labour_force == 230
+    assert pop["Norte"].labour_force == 125 and pop["Sur"].labour_force == 150
     lab = labour_totals(people, []).collect()[0]
-    assert lab.working_age == 900 and lab.unemployed == 200
+    assert lab.working_age == 380 and lab.unemployed == 75

@@ -1,6 +1,7 @@
 """Exact and approximate weighted medians and exact quantiles."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -20,12 +21,12 @@ def brute_median(pairs):
         return None
     units = {}
     for v, w in ok:
-        units[v] = units.get(v, 0) + round(w * 1_000_000)
+        units[v] = units.get(v, 0) + Fraction(w)
     total = sum(units.values())
     cum = 0
     for v in sorted(units):
         cum += units[v]
-        if 2 * cum >= total:
+        if 2 * cum >= total * (1 - Fraction(1, 10**11)):
             return v
 
 
@@ -43,6 +44,9 @@ def median_of(spark, values, weights):
     ([1, 2, 3], [0, -1, 0.5], 3),
     ([1, 2, INF], [1, NAN, 9], 1),
     ([0.0, -5.0, 7.0], [1, 1, 1], 0.0),
+    ([1, 2], [1e-7, 4e-7], 2),
+    ([1, 2, 3], [1e13, 3e13, 1e13], 2),
+    ([1, 2], [0.1 + 0.2, 0.3], 1),
 ])
 def test_fixture_cases(spark, values, weights, expected):
     got = median_of(spark, [float(v) for v in values], [float(w) for w in weights])

@@ -63,3 +63,7 @@ def test_measure_text(spark, value, kind, text):
 def test_shorten(spark):
     long = "x" * 39
     assert values(spark, [(long,), ("y" * 38,)], "s string", shorten(F.col("s"))) == ["x" * 38 + "...", "y" * 38]
+
+
+def test_place_keys_fold_every_script(spark):
+    assert values(spark, [("№ 5",), ("Άνω",), ("ﬁn",), (None,)], "n string", geo_key("n")) == ["NO 5", "ΑΝΩ", "FIN", ""]
