@@ -80,7 +80,7 @@ def usable_breakdowns(df: DataFrame, breakdowns: Mapping[str, Sequence[str]]) ->
     return out
 
 
-def _grouping_sets_agg(df: DataFrame, breakdowns: Mapping[str, Sequence[str]], labels: Sequence[str],
+def breakdown_sums(df: DataFrame, breakdowns: Mapping[str, Sequence[str]], labels: Sequence[str],
                        extra_keys: Sequence[str], aggs: list) -> DataFrame:
     """One grouping-sets aggregate for all breakdowns, tagged with the breakdown name.
 
@@ -128,7 +128,7 @@ def indicator_cube(labelled: DataFrame, breakdowns: Mapping[str, Sequence[str]]
                      F.when(income_counts(df), F.col(INCOME).cast("double")).alias("__v"),
                      F.when(income_counts(df), F.col(WEIGHT).cast("double")).alias("__w"))
     sums = [F.sum(c).alias(c) for c in MEASURE_TERMS]
-    cells = _grouping_sets_agg(rows, use, labels, ["__v"], [*sums, F.sum("__w").alias("__wv")])
+    cells = breakdown_sums(rows, use, labels, ["__v"], [*sums, F.sum("__w").alias("__wv")])
     # One expansion of the person rows feeds both the totals and the medians. The cell table
     # is checkpointed to the shared work folder: it is read by three branches (totals, bucket
     # sums, crossing-bucket values), which Spark cannot share across a self-join of an
