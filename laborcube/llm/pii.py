@@ -96,15 +96,26 @@ def _nearby_terms(found: DataFrame, reach: int) -> DataFrame:
     return terms.where(F.col("term").isNotNull() & ~inside).drop("base")
 
 
-def personal_data(docs: DataFrame, reach: int = 64, least_documents: int = 3, generalise_from: float = 0.7,
-                  remove_from: float = 0.9) -> DataFrame:
+def disclosure(together: Column, term_documents: Column, entity_documents: Column, total: Column) -> Column:
+    """How strongly a term reveals an entity: 1 if fully, 0 or less if not at all.
+
+    The chance that a document with the term holds the entity is estimated as if one more document
+    had the term and held the entity as often as any other. So a single document counts as evidence,
+    and more documents count for more.
+    """
+    share = entity_documents / total
+    chance = (together + share) / (term_documents + 1)
+    return F.when(share < 1, 1 - F.log(chance) / F.log(share)).otherwise(0.0)
+
+
+def personal_data(docs: DataFrame, reach: int = 64, generalise_from: float = 0.7, remove_from: float = 0.9) -> DataFrame:
     """Personal data and revealing terms of every document.
 
     Returns one row per input row: ``doc_id``, ``base`` (see :func:`base_spans`) and ``terms``, an
     array of (start, kind, end) with kind 'term' (generalise) or 'reveal' (remove). A term counts
-    as revealing an entity if both occur near each other in ``least_documents`` documents or more
-    and their mutual information reaches the threshold's share of the entity's information. Term
-    frequencies cover all documents. A null text has no personal data; a repeated row gets the
+    as revealing an entity if their mutual information reaches the threshold's share of the entity's
+    information (see :func:`disclosure`); entities of a single document are judged like all others.
+    Term frequencies cover all documents. A null text has no personal data; a repeated row gets the
     same answer; other columns are ignored.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
@@ -112,17 +123,15 @@ def personal_data(docs: DataFrame, reach: int = 64, least_documents: int = 3, ge
     found = written(rows.select("doc", "base", F.when(F.size("base") > 0, F.col("text")).alias("text")), "personal-data")
     holding = found.where(F.size("base") > 0)
     near = written(_nearby_terms(holding, reach).distinct(), "nearby-terms")
-    joint = near.groupBy("entity", "term").agg(F.countDistinct("doc").alias("together")).where(F.col("together") >= least_documents)
+    joint = near.groupBy("entity", "term").agg(F.countDistinct("doc").alias("together"))
     entity_counts = (holding.select("doc", F.explode(F.array_distinct(F.transform("base", lambda b: b["value"]))).alias("entity"))
                      .groupBy("entity").agg(F.countDistinct("doc").alias("entity_documents")))
     # The outer form of explode doesn't search the texts once more to drop empty arrays.
     words = texts.select(F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     term_counts = words.groupBy("term").agg(F.count("*").alias("term_documents"))
     total = F.lit(float(max(2, found.count())))
-    information = F.log(total / F.col("entity_documents"))
-    shared = F.log(total * F.col("together") / (F.col("entity_documents") * F.greatest("term_documents", "together")))
     revealing = (joint.join(entity_counts, "entity").join(term_counts, "term")
-                 .withColumn("disclosure", F.when(information > 0, shared / information).otherwise(0.0))
+                 .withColumn("disclosure", disclosure(*map(F.col, ("together", "term_documents", "entity_documents")), total))
                  .where(F.col("disclosure") >= generalise_from).select("entity", "term", "disclosure"))
     spans = (near.join(revealing, ["entity", "term"]).groupBy("doc", "start", "end").agg(F.max("disclosure").alias("disclosure"))
              .groupBy("doc").agg(F.array_sort(F.collect_list(F.struct(

@@ -44,6 +44,12 @@ def test_a_term_found_only_beside_an_entity_is_removed(docs_of):
     assert clean[40] == "common words  [EMAIL] common words" and clean[0] == texts[0]
 
 
+def test_a_term_beside_an_entity_of_a_single_document_is_taken_out(docs_of):
+    texts = [f"common words here {i}" for i in range(40)] + ["common words Zanzibarov a@b.org common words"]  # made up
+    clean = {r.doc_id: r.text for r in pii.sanitised(docs_of(texts)).collect()}
+    assert clean[40] == "common words [TERM] [EMAIL] common words" and clean[0] == texts[0]
+
+
 def test_toxicity_reaches_unseen_spellings():
     rng = np.random.default_rng(0)
     plain = [f"w{i}ord" for i in range(200)]
