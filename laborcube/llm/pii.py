@@ -1,10 +1,11 @@
 """Personal data: finding it, and removing the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Deleting them is not enough
-if a rare word beside them occurs in the same documents only: whoever knows the word knows the
-person. So the corpus tells how strongly each nearby term reveals an entity: the pointwise mutual
-information of term and entity, as a share of the entity's own information. A term above the lower
-threshold is generalised to a placeholder, above the upper one removed.
+if a rare word of the text occurs in the same documents only: whoever knows the word knows the
+person. So the corpus tells how strongly each term of a document reveals an entity in it: the
+pointwise mutual information of term and entity, as a share of the entity's own information. A term
+above the lower threshold is generalised to a placeholder, above the upper one removed, wherever it
+stands in the document.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ PATTERNS = {
 #: A character that every match of the kind holds: texts without it are not searched.
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
 TERM = r"\p{L}[\p{L}\p{N}]{2,}+"
+PIECE = r"(?s).{1,4000}+[\p{L}\p{N}]*+"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -75,25 +77,30 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def _nearby_terms(found: DataFrame, reach: int) -> DataFrame:
-    """One row per term within ``reach`` characters of an entity: doc, entity, term, start, end.
+def _mentions(holding: DataFrame) -> DataFrame:
+    """One row per term of a text: doc, term (lower case), start, end and whether it is ``inside`` personal data.
 
-    Words that the window cuts are left out, and so is what belongs to personal data itself.
+    Long texts are read in pieces that end where a word does, so that no word is cut.
     """
-    sides = []
-    mention = found.select("doc", "text", "base", F.explode("base").alias("mention"))
-    for after in (False, True):
-        low = F.col("mention.end") if after else F.greatest(F.lit(0), F.col("mention.start") - reach)
-        high = F.col("mention.end") + reach if after else F.col("mention.start")
-        whole = rf"{TERM}(?=[^\p{{L}}\p{{N}}])" if after else rf"(?<=[^\p{{L}}\p{{N}}]){TERM}"
-        window = mention.select("doc", "base", F.col("mention.value").alias("entity"), low.alias("low"),
-                                F.substring("text", low + 1, high - low).alias("window"))
-        sides.append(window.select("doc", "base", "entity", "low", F.explode_outer(matches(F.col("window"), whole)).alias("m")))
-    terms = sides[0].unionAll(sides[1]).select(
-        "doc", "base", "entity", F.lower("m.value").alias("term"),
-        (F.col("low") + F.col("m.start")).alias("start"), (F.col("low") + F.col("m.end")).alias("end"))
-    inside = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    return terms.where(F.col("term").isNotNull() & ~inside).drop("base")
+    pieces = holding.select("doc", "base", F.explode(matches(F.col("text"), PIECE)).alias("piece"))
+    overlaps = lambda b, start, end: (b["start"] < end) & (b["end"] > start)
+    own = F.filter("base", lambda b: overlaps(b, F.col("piece.start"), F.col("piece.end")))
+    found = pieces.select("doc", own.alias("base"), F.col("piece.start").alias("at"), F.explode(matches(F.col("piece.value"), TERM)).alias("m"))
+    start, end = F.col("at") + F.col("m.start"), F.col("at") + F.col("m.end")
+    return found.select("doc", F.lower("m.value").alias("term"), start.alias("start"), end.alias("end"),
+                        F.exists("base", lambda b: overlaps(b, start, end)).alias("inside"))
+
+
+def _entities(holding: DataFrame) -> DataFrame:
+    """Entities by document: doc, copies (rows of the document), entity, entity_documents.
+
+    Entities that occur in the same documents have the same figures, so one stands for all of them.
+    """
+    values = F.array_distinct(F.transform("base", lambda b: b["value"]))
+    entities = holding.select("doc", F.explode(values).alias("entity")).groupBy("doc", "entity").agg(F.count("*").alias("copies"))
+    where = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "doc")).alias(f"h{seed}") for seed in (0, 1)])
+    alike = entities.groupBy("entity").agg(F.sum("copies").alias("entity_documents"), where.alias("where"))
+    return entities.join(alike.groupBy("where", "entity_documents").agg(F.min("entity").alias("entity")).drop("where"), "entity")
 
 
 def disclosure(together: Column, term_documents: Column, entity_documents: Column, total: Column) -> Column:
@@ -108,32 +115,44 @@ def disclosure(together: Column, term_documents: Column, entity_documents: Colum
     return F.when(share < 1, 1 - F.log(chance) / F.log(share)).otherwise(0.0)
 
 
-def personal_data(docs: DataFrame, reach: int = 64, generalise_from: float = 0.7, remove_from: float = 0.9) -> DataFrame:
+def _revealing(entities: DataFrame, mentions: DataFrame, term_counts: DataFrame, total: int, least: float) -> DataFrame:
+    """``doc``, ``term`` and ``disclosure`` of the terms that reveal an entity of their document by ``least`` or more."""
+    def judged(together: Column) -> Column:
+        return disclosure(together, F.col("term_documents"), F.col("entity_documents"), F.lit(float(total)))
+
+    # A term of more documents than this can't reveal even the most frequent entity.
+    most = entities.agg(F.max("entity_documents")).first()[0] or 1
+    rare = term_counts.where(F.col("term_documents") <= (most + 1) * (total / most) ** (1 - least))
+    at_best = judged(F.least("term_documents", "entity_documents"))
+    pairs = written(mentions.select("doc", "term").distinct().join(rare, "term").join(entities, "doc").where(at_best >= least), "term-pairs")
+    joint = (pairs.groupBy("entity", "term", "entity_documents", "term_documents").agg(F.sum("copies").alias("together"))
+             .select("entity", "term", judged(F.col("together")).alias("disclosure")).where(F.col("disclosure") >= least))
+    return pairs.join(joint, ["entity", "term"]).groupBy("doc", "term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def personal_data(docs: DataFrame, generalise_from: float = 0.7, remove_from: float = 0.9) -> DataFrame:
     """Personal data and revealing terms of every document.
 
     Returns one row per input row: ``doc_id``, ``base`` (see :func:`base_spans`) and ``terms``, an
     array of (start, kind, end) with kind 'term' (generalise) or 'reveal' (remove). A term counts
-    as revealing an entity if their mutual information reaches the threshold's share of the entity's
-    information (see :func:`disclosure`); entities of a single document are judged like all others.
-    Term frequencies cover all documents. A null text has no personal data; a repeated row gets the
-    same answer; other columns are ignored.
+    as revealing an entity if, over whole documents, their mutual information reaches the
+    threshold's share of the entity's information (see :func:`disclosure`); entities of a single
+    document are judged like all others. Every mention of the term in a document that holds the
+    entity is listed, unless it is part of personal data itself. Term frequencies cover all
+    documents. A null text has no personal data; a repeated row gets the same answer; other
+    columns are ignored.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     rows = texts.select(F.struct("doc_id", F.xxhash64("text").alias("content")).alias("doc"), "text", base_spans(F.col("text")).alias("base"))
     found = written(rows.select("doc", "base", F.when(F.size("base") > 0, F.col("text")).alias("text")), "personal-data")
     holding = found.where(F.size("base") > 0)
-    near = written(_nearby_terms(holding, reach).distinct(), "nearby-terms")
-    joint = near.groupBy("entity", "term").agg(F.countDistinct("doc").alias("together"))
-    entity_counts = (holding.select("doc", F.explode(F.array_distinct(F.transform("base", lambda b: b["value"]))).alias("entity"))
-                     .groupBy("entity").agg(F.countDistinct("doc").alias("entity_documents")))
-    # The outer form of explode doesn't search the texts once more to drop empty arrays.
-    words = texts.select(F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    term_counts = words.groupBy("term").agg(F.count("*").alias("term_documents"))
-    total = F.lit(float(max(2, found.count())))
-    revealing = (joint.join(entity_counts, "entity").join(term_counts, "term")
-                 .withColumn("disclosure", disclosure(*map(F.col, ("together", "term_documents", "entity_documents")), total))
-                 .where(F.col("disclosure") >= generalise_from).select("entity", "term", "disclosure"))
-    spans = (near.join(revealing, ["entity", "term"]).groupBy("doc", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    mentions = written(_mentions(holding).distinct(), "mentions")
+    # Lower case after the search, as for mentions: it can split a word. The outer form of explode
+    # doesn't search the texts once more to drop empty arrays.
+    terms = F.split(F.lower(F.array_join(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), " ")), " ")
+    term_counts = texts.select(F.explode_outer(F.array_distinct(terms)).alias("term")).groupBy("term").agg(F.count("*").alias("term_documents"))
+    revealing = _revealing(written(_entities(holding), "entities"), mentions, term_counts, max(2, found.count()), generalise_from)
+    spans = (mentions.where("not inside").join(revealing, ["doc", "term"])
              .groupBy("doc").agg(F.array_sort(F.collect_list(F.struct(
                  "start", F.when(F.col("disclosure") >= remove_from, "reveal").otherwise("term").alias("kind"), "end"))).alias("terms")))
     return found.select("doc", "base").join(spans, "doc", "left").select(

@@ -50,6 +50,14 @@ def test_a_term_beside_an_entity_of_a_single_document_is_taken_out(docs_of):
     assert clean[40] == "common words [TERM] [EMAIL] common words" and clean[0] == texts[0]
 
 
+def test_every_mention_of_a_revealing_term_is_taken_out(docs_of):
+    filler = "common words " * 800
+    texts = ["common words here"] * 40 + [f"Dear Zanzibarov, {filler}a@b.org {filler}yours, ZANZIBAROV. zanzibarov@b.org"]  # made up
+    clean = {r.doc_id: r.text for r in pii.sanitised(docs_of(texts)).collect()}
+    assert "zanzibarov" not in clean[40].lower() and clean[40].count("common words") == 1600
+    assert clean[40].count("[EMAIL]") == 2 and clean[0] == texts[0]
+
+
 def test_toxicity_reaches_unseen_spellings():
     rng = np.random.default_rng(0)
     plain = [f"w{i}ord" for i in range(200)]
