@@ -58,6 +58,12 @@ def test_every_mention_of_a_revealing_term_is_taken_out(docs_of):
     assert clean[40].count("[EMAIL]") == 2 and clean[0] == texts[0]
 
 
+def test_revealing_terms_at_the_start_and_end_of_a_text_are_taken_out(docs_of):
+    texts = ["common words here"] * 40 + ["Zanzibarov a@b.org common words", "common words c@d.org Quillington"]  # made up
+    clean = {r.doc_id: r.text for r in pii.sanitised(docs_of(texts)).collect()}
+    assert clean[40] == "[TERM] [EMAIL] common words" and clean[41] == "common words [EMAIL] [TERM]"
+
+
 def test_toxicity_reaches_unseen_spellings():
     rng = np.random.default_rng(0)
     plain = [f"w{i}ord" for i in range(200)]
