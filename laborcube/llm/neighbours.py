@@ -8,7 +8,8 @@ one node's neighbourhood, which has a bounded size, run in numpy, on vectors rou
 dimension. Final scores use the original vectors.
 
 Vectors of different length (norm) get one more dimension that fills them up to the largest norm;
-then the largest inner product is the smallest angle.
+then the largest inner product is the smallest angle. That dimension follows from the length, which is
+kept apart from the rounded ones, so a few very long vectors don't coarsen the rest.
 """
 
 from __future__ import annotations
@@ -53,20 +54,28 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def _codes(batches: Iterator[pa.RecordBatch], norm: float) -> Iterator[pa.RecordBatch]:
+    """Each vector as one byte per dimension, then its length as a share of ``norm`` (float)."""
     for batch in batches:
         rows = _matrix(batch.column("vector"))
-        fill = np.sqrt(np.maximum(norm ** 2 - (rows ** 2).sum(axis=1, keepdims=True), 0))
-        packed = []
-        for full in (np.hstack((rows, fill)), np.hstack((rows, 0 * fill))):
-            scaled = full / np.abs(full).max(axis=1, keepdims=True) * 127
-            packed.append(pa.array([r.tobytes() for r in np.rint(scaled).astype(np.int8)], pa.binary()))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *packed], ["node", "code", "query_code"])
+        length = (np.linalg.norm(rows, axis=1) / norm).astype(np.float32)
+        scaled = np.rint(rows / np.abs(rows).max(axis=1, keepdims=True) * 127).astype(np.int8)
+        packed = pa.array([r.tobytes() + n.tobytes() for r, n in zip(scaled, length)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), packed], ["node", "code"])
 
 
-def _unit(codes: pa.Array) -> np.ndarray:
-    """Unit vectors of byte codes."""
-    rows = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1).astype(np.float32)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whole-numbered directions, the factor that gives each its length, and the lengths."""
+    raw = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
+    rows = raw[:, :-4].view(np.int8).astype(np.float32)
+    length = np.ascontiguousarray(raw[:, -4:]).view(np.float32)[:, 0]
+    return rows, length / np.linalg.norm(rows, axis=1), length
+
+
+def _apart(rows: np.ndarray, factor: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Half the squared distance of all pairs, filling dimension included."""
+    square = length ** 2
+    fill = np.sqrt(np.maximum(1 - square, 0))
+    return (np.add.outer(square, square) + np.subtract.outer(fill, fill) ** 2) / 2 - (rows @ rows.T) * np.outer(factor, factor)
 
 
 def _lists(owners: np.ndarray, distance: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -82,14 +91,13 @@ def _compare_members(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[p
         edges = members.offsets.to_numpy() - members.offsets[0].as_py()
         flat = members.flatten()
         ids, worst = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 2))
-        units = _unit(flat.field(1)) if len(flat) else np.zeros((0, 1))
+        decoded = _decoded(flat.field(1)) if len(flat) else ()
         owners, distances, partners, counts = [], [], [], []
         for low, high in zip(edges[:-1], edges[1:]):
             own, first = np.unique(ids[low:high], return_index=True)
             if len(own) < 2:
                 continue
-            rows = units[low:high][first]
-            apart = 1 - rows @ rows.T
+            apart = _apart(*(part[low:high][first] for part in decoded))
             np.fill_diagonal(apart, np.inf)
             some = min(keep, len(own) - 1)
             best = np.argpartition(apart, some - 1, axis=1)[:, :some]
@@ -142,13 +150,15 @@ def neighbour_graph(codes: DataFrame, degree: int = 32, rounds: int = 6) -> Data
 def _step(batches: Iterator[pa.RecordBatch], beam: int) -> Iterator[pa.RecordBatch]:
     """Score new candidates against their query and keep the best ``beam`` of all."""
     for batch in batches:
-        queries = _unit(batch.column("query_code"))
+        queries, scale, length = _decoded(batch.column("query_code"))
+        queries *= (scale / length)[:, None]
         nodes, pools = [], []
         for i, query in enumerate(queries):
             fresh = batch.column("fresh")[i].values
             pool = {p["id"]: p for p in batch.column("pool")[i].as_py()}
             ids = fresh.field(0).to_numpy(zero_copy_only=False)
-            apart = 1 - _unit(fresh.field(1)) @ query
+            rows, factor, _ = _decoded(fresh.field(1))
+            apart = -(rows @ query) * factor
             for at in np.argsort(apart, kind="stable")[: beam * 2].tolist():
                 pool.setdefault(int(ids[at]), {"distance": float(apart[at]), "id": int(ids[at]), "open": True})
             nodes.append(batch.column("node")[i].as_py())
@@ -207,13 +217,17 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     order = Window.partitionBy("vector").orderBy("id")
     firsts = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= k + 1)
     nodes = written(firsts.groupBy("vector").agg(F.min("id").alias("node"), F.array_sort(F.collect_set("id")).alias("members")), "nodes")
-    norm = nodes.agg(F.max(F.sqrt(inner_product(F.col("vector"), F.col("vector"))))).first()[0] or 1.0
+    length = F.sqrt(inner_product(F.col("vector"), F.col("vector")))
+    norm, usual = (x or 1.0 for x in nodes.agg(F.max(length), F.avg(length)).first())
+    # Far longer vectors score high with many queries but are near few nodes: every query tries them.
+    long = nodes.where(length > 2 * usual).orderBy(length.desc(), "node").limit(degree).select("node").collect()
+    tried = F.array(*[F.lit(row.node) for row in long]).cast("array<long>")
     codes = written(nodes.select(F.col("node").alias("id"), "vector").mapInArrow(
-        partial(_codes, norm=norm), "node long, code binary, query_code binary"), "codes")
-    graph = neighbour_graph(codes.select("node", "code"), degree, rounds)
+        partial(_codes, norm=norm), "node long, code binary"), "codes")
+    graph = neighbour_graph(codes, degree, rounds)
     asked = rows.where(is_query).join(nodes.select("vector", "node"), "vector").select(F.col("id").alias("query_id"), "node", "vector")
-    starts = codes.join(asked.select("node").distinct(), "node", "left_semi").select("node", "query_code")
-    found = walk(starts, codes.select("node", "code"), graph, degree, beam).select("node", F.explode("found").alias("other"))
+    starts = codes.join(asked.select("node").distinct(), "node", "left_semi").select("node", F.col("code").alias("query_code"))
+    found = walk(starts, codes, graph, degree, beam).select("node", F.explode(F.array_union("found", tried)).alias("other"))
     scored = (asked.join(found, "node")
               .join(nodes.select(F.col("node").alias("other"), F.col("vector").alias("other_vector"), "members"), "other")
               .select("query_id", inner_product(F.col("vector"), F.col("other_vector")).alias("score"), F.explode("members").alias("vec_id"))

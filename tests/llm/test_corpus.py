@@ -107,6 +107,21 @@ def test_neighbours_reach_the_recall_and_leave_out_unusable_vectors(spark):
     assert neighbours.nearest(table.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
+def test_one_very_long_vector_leaves_the_recall_of_the_others(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("id") % 20 == 0, k=10, beam=48).toPandas()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {i: set(np.argsort(-scores[i])[:10]) for i in range(0, 2000, 20)}
+    hits = sum(len(best[i] & set(part.vec_id)) for i, part in found.groupby("query_id"))
+    assert hits >= 0.9 * 10 * len(best)
+    assert all(7 in set(found[found.query_id == i].vec_id) for i in best if 7 in best[i])
+
+
 def test_pipeline_stages_keep_the_columns_and_drop_copies(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     now = docs
