@@ -128,11 +128,11 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = No
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "quality", positives: int = 4000,
         unlabelled: int = 8000, longest: int = 20_000) -> QualityModel:
-    """Train on a bounded sample: trusted positives and texts without a label.
+    """Train on a bounded sample: trusted positives and all other texts.
 
     ``labels`` names the trusted positives (``label`` = 1); its other rows are not used as
-    negatives. ``usable`` is a condition on ``doc_id`` that both groups must meet. About
-    ``positives`` and ``unlabelled`` texts of at most ``longest`` characters are drawn by a hash of
+    negatives, but belong to the unlabelled group like texts without a label. ``usable`` is a
+    condition on ``doc_id`` that both groups must meet. About ``positives`` and ``unlabelled`` texts of at most ``longest`` characters are drawn by a hash of
     their id; only their features come to Spark's driver.
     """
     marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("doc_id").isNotNull() & usable)
@@ -142,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "qualit
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).where(F.length("text") <= longest)
     trusted = texts.join(F.broadcast(chosen.select("doc_id")), "doc_id")
     drawn = texts.where(usable & hashed_share("doc_id", unlabelled / max(1, total), seed=1))
-    rest = drawn.join(marked.where(hashed_share("doc_id", unlabelled / max(1, total), seed=1)).select("doc_id"), "doc_id", "left_anti")
+    rest = drawn.join(good.where(hashed_share("doc_id", unlabelled / max(1, total), seed=1)).select("doc_id"), "doc_id", "left_anti")
     rows = [r.mapInArrow(_feature_batches, "doc_id long, features array<double>").toPandas().sort_values("doc_id")["features"]
             for r in (trusted, rest)]
     width = len(features(""))

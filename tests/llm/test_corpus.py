@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from laborcube.llm import neighbours, pii, queries, sharding, toxicity
+from laborcube.llm import neighbours, pii, quality, queries, sharding, toxicity
 
 
 def test_shards_are_balanced_gapless_and_keep_equal_texts_together(docs_of, odd_texts):
@@ -82,6 +82,15 @@ def tables():
     return os.path.join(root, "sf0.01")
 
 
+def test_quality_learns_when_every_document_has_a_label(spark, docs_of):
+    texts = [f"A plain sentence about subject {i}, written with care." if i % 2 else f"$$ {i} {i} BUY BUY !!! {i}" for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    docs = docs_of(texts)
+    model = quality.fit(docs, labels, usable=F.lit(True))
+    rows = quality.score(docs, model).toPandas()
+    assert ((rows.score >= 0.5) == (rows.doc_id % 2 == 1)).mean() > 0.9
+
+
 def test_quality_on_held_out_documents(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     rows = queries.quality_scores(spark, tables).where("held_out").join(labels, "doc_id").toPandas()
