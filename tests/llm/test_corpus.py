@@ -131,6 +131,14 @@ def test_one_very_long_vector_leaves_the_recall_of_the_others(spark):
     assert all(7 in set(found[found.query_id == i].vec_id) for i in best if 7 in best[i])
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_dedup_stages_keep_one_row_of_each_text_whatever_the_ids(spark, docs_of, stage):
+    a, b, c, d = (" ".join(f"{word}{i}" for i in range(30)) for word in ("red", "blue", "green", "grey"))
+    docs = docs_of([a, a, b, b, c, d, a], [5, 5, None, None, 3, 7, 7])
+    rows = stage(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted((r.text, r.doc_id) for r in rows) == sorted([(a, 5), (b, None), (c, 3), (d, 7)])
+
+
 def test_pipeline_stages_keep_the_columns_and_drop_copies(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     now = docs
