@@ -31,4 +31,6 @@ def crc_fold(column: str, folds: int) -> Column:
 
 def hashed_share(column: str, share: float, seed: int = 0) -> Column:
     """True for a pseudo-random ``share`` of the ids, the same ids in every run."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(column)), F.lit(1_000_000)) < int(share * 1_000_000)
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(F.lit(seed), F.col(column)) < F.lit(int(share * 2 ** 64) - 2 ** 63)

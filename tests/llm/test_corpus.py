@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from laborcube.llm import neighbours, pii, quality, queries, sharding, toxicity
+from laborcube.llm.tables import hashed_share
 
 
 def test_shards_are_balanced_gapless_and_keep_equal_texts_together(docs_of, odd_texts):
@@ -91,6 +92,12 @@ def test_quality_learns_when_every_document_has_a_label(spark, docs_of):
     assert ((rows.score >= 0.5) == (rows.doc_id % 2 == 1)).mean() > 0.9
 
 
+def test_a_very_small_share_of_the_ids_is_still_drawn(spark):
+    drawn = spark.range(40_000_000).where(hashed_share("id", 5e-7)).count()
+    assert 5 <= drawn <= 40
+    assert spark.range(100).where(hashed_share("id", 1.5)).count() == 100
+
+
 def test_quality_on_held_out_documents(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     rows = queries.quality_scores(spark, tables).where("held_out").join(labels, "doc_id").toPandas()
