@@ -73,10 +73,12 @@ def text_identities(docs: DataFrame, block_bytes: int = 2048, bucket_bits: int =
     level = level.where("width > 1").distinct()
     while longest > 1:
         height, longest = height + 1, -(-longest // 2)
+        # The last block of an odd number has no partner; place -1 is no other value's.
+        none = F.struct(F.lit(0).cast("long").alias("bucket"), F.lit(-1).alias("place"))
         pairs = (level.groupBy("doc", F.ceil(F.col("width") / 2).cast("int").alias("width"),
                                F.shiftright("pos", 1).alias("at"))
                  .agg(F.max(F.when(F.col("pos") % 2 == 0, F.col("name"))).alias("left"),
-                      F.max(F.when(F.col("pos") % 2 == 1, F.col("name"))).alias("right"))
+                      F.coalesce(F.max(F.when(F.col("pos") % 2 == 1, F.col("name"))), none).alias("right"))
                  .withColumnRenamed("at", "pos"))
         named = written(with_names(pairs, ["left", "right"], bucket_bits), "pair-names")
         done.append(named.where("width = 1").select("doc", F.lit(height).alias("height"), "name"))

@@ -23,6 +23,12 @@ def test_exact_duplicates_match_grouping_by_text(docs_of, odd_texts, options):
         assert rows[i].text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_texts_of_an_odd_number_of_blocks_share_no_name(docs_of):
+    texts = [f"{i:04d}" * 3 for i in range(12)] + ["0000" * 3]
+    rows = exact_duplicates(docs_of(texts), block_bytes=4, bucket_bits=1).collect()
+    assert {r.doc_id: r.keep_id for r in rows} == {i: i % 12 for i in range(13)}
+
+
 def test_exact_duplicates_of_repeated_rows_null_ids_and_empty_table(docs_of):
     rows = exact_duplicates(docs_of(["a", "a", "b"], [5, 5, None])).collect()
     assert sorted((r.doc_id or 0, r.group_size, r.kept) for r in rows) == [(0, 1, True), (5, 2, True), (5, 2, True)]
