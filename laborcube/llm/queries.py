@@ -1,7 +1,8 @@
 """Text-corpus jobs over a folder of tables, one function of ``(spark, folder)`` each.
 
 A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding) as Parquet. Tokenizer files are read from the folder
+toxic), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id,
+turn, role, text) as Parquet. Tokenizer files are read from the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from laborcube.llm import exact_dedup, neighbours, packing, pii, quality, sharding, simhash, toxicity, unigram_counts, word_bpe
+from laborcube.llm import (exact_dedup, html_text, neighbours, packing, pii, prefix_trie, quality, sharding, simhash, toxicity, unigram_counts,
+                           whitening, word_bpe)
 from laborcube.llm.tables import crc_fold
 from laborcube.session import read_table
 
@@ -99,3 +101,21 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     return unigram_counts.token_counts(read_table(spark, folder, "documents"), scored_pieces())
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first four whitened components."""
+    vectors = whitening.grid_vectors(read_table(spark, folder, "embeddings"))
+    return whitening.whitened(vectors, whitening.fit(vectors, components=4))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = read_table(spark, folder, "pages")
+    return html_text.extracted(pages, html_text.fit(pages))
+
+
+def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of the conversations, each of which branches off the first one of its block of 100 ids."""
+    turns = prefix_trie.ordered_turns(read_table(spark, folder, "conversations"))
+    return prefix_trie.prefix_trie(prefix_trie.branched(turns, block=100, openings=6))
