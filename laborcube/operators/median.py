@@ -98,12 +98,14 @@ def _first_reached(reach: Column) -> Column:
     return F.coalesce(F.min(F.when(reach, F.col("__v"))), F.max("__v"))
 
 
-def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[Column, int]]) -> DataFrame:
+def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[Column, int]],
+                given: DataFrame | None = None) -> DataFrame:
     """Smallest value per group whose running weight reaches each target.
 
     ``targets`` maps an output column to ``(numerator, denominator)``: the value reached is
     the smallest ``v`` with ``denominator * weight(<= v) >= numerator``. Both may refer to
-    ``__tot``, the group's total weight: the median is ``(__tot, 2)`` less the slack. One row per group.
+    ``__tot``, the group's total weight: the median is ``(__tot, 2)`` less the slack; and to the columns
+    that ``given`` has for each group. One row per group, without those that ``given`` lacks.
 
     Shuffles: buckets by (group, bucket); running sums by group (the crossing bucket is
     found by a second window on the same partitioning); the crossing bucket's values
@@ -111,6 +113,8 @@ def rank_values(vw: DataFrame, keys: Sequence[str], targets: Mapping[str, tuple[
     """
     packed = _pack(vw, keys)
     sums = _bucket_sums(packed)
+    if given is not None:
+        sums = sums.join(_pack(given, keys), "__gk")
     if len(targets) == 1:
         ((name, (num, den)),) = targets.items()
         per_target = sums.select("__gk", "__b", "__wb", "__cum", F.lit(name).alias("__t"),

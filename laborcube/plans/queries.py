@@ -30,13 +30,11 @@ from laborcube.operators.reconcile import monthly_reconciliation, tolerance_chec
 from laborcube.operators.reconcile import tolerance_summary as summarise_tolerance
 from laborcube.plans import jobs, pipeline
 from laborcube.plans.dashboard import VIEWS, Selection, view_payload, view_tables
-from laborcube.schema import LABELLED_VARIABLES, WAVE_COLUMN_NAMES
+from laborcube.schema import LABELLED_VARIABLES, PERSON_KEY, WAVE_COLUMN_NAMES
 from laborcube.session import fresh_path, read_table
 from laborcube.sources import cube_store
 from laborcube.sources.official import reshape_official_table as reshape_grid
 
-PERSON_KEY = ["DIRECTORIO", "SECUENCIA_P", "ORDEN"]
-
 
 # ---------------------------------------------------------------------------- codebook
 

@@ -62,6 +62,9 @@ WAVE_COLUMN_NAMES = [name for name, _ in WAVE_COLUMNS]
 SOURCE_COLUMN_NAMES = [name for name in WAVE_COLUMN_NAMES if name != "year"]
 DEFAULT_YEARS = [2022, 2023, 2024, 2025]
 
+# What tells people apart; rows equal in these are copies of one person.
+PERSON_KEY = ["DIRECTORIO", "SECUENCIA_P", "ORDEN"]
+
 # Column roles.
 WEIGHT = "FEX_C18"
 AGE = "P6040"
