@@ -35,11 +35,14 @@ class UnigramCounter:
 
     def count(self, word: str) -> int:
         """Number of tokens of the best segmentation of ``word``."""
-        ending: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, piece in self.automaton.iter(word):
-            ending[end].append(piece)
+        matches = self.automaton.iter(word)
+        match = next(matches, None)
         best, tokens = [0.0], [0]
-        for end, found in enumerate(ending):
+        for end in range(len(word)):
+            found = []
+            while match and match[0] == end:
+                found.append(match[1])
+                match = next(matches, None)
             top, number, single = None, 0, False
             for length, score in sorted(found, reverse=True):
                 start = end + 1 - length
@@ -68,8 +71,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch], pieces: Sequence[tuple[str
         totals = []
         for text in batch.column("text"):
             words = words_of(text.as_py())
-            for word in set(words) - memory.keys():
-                memory[word] = counter.count(SPACE + word)
+            for word in set(words):
+                if word not in memory:
+                    memory[word] = counter.count(SPACE + word)
             totals.append(sum(map(memory.__getitem__, words)))
             if len(memory) > REMEMBERED_WORDS:
                 memory.clear()
