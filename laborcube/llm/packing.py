@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 from laborcube.llm.tables import text_or_empty
 from laborcube.llm.word_bpe import text_units
 
-#: Above this many remembered words, a task keeps only those of its current texts.
-REMEMBERED_WORDS = 150_000
+#: Above this many remembered words, a worker keeps only those of its current texts.
+REMEMBERED_WORDS = 300_000
 #: Words encoded in one call.
 TOGETHER = 500
 #: Examples packed together; a task packs its rows window by window.
@@ -42,39 +42,33 @@ def pack(tokens: Sequence[int], loss: Sequence[int], limits: tuple[int, int, int
     a sequence is full.
     """
     size, segments, bearing = limits
-    left = np.stack((np.asarray(tokens, np.int64), np.asarray(loss, np.int64)), axis=1).reshape(-1, 2)
-    begun = np.zeros(len(left), np.int64)
-    order = np.argsort(-left[:, 0], kind="stable")
-    order = order[left[order, 0] > 0]
+    left = np.array([tokens, loss], float).reshape(2, -1)
     scale = np.array([size, bearing], float)
+    share = left / scale[:, None]
+    begun = [0] * left.shape[1]
+    waiting = int((left[0] > 0).sum())
     packed = []
-    while len(order):
-        room, sequence = np.array([size, bearing]), []
-        while len(order) and len(sequence) < segments and room[0] > 0:
-            # Longest first: whatever fits starts here for the token limit.
-            first = int(np.searchsorted(-left[order, 0], -room[0]))
-            waiting = left[order[first:]]
-            fits = np.flatnonzero(waiting[:, 1] <= room[1])
-            if len(fits):
-                at = first + int(fits[np.argmax((waiting[fits] / scale) @ (room / scale))])
-                take = int(left[order[at], 0])
-            elif cut or not sequence:
-                at = 0
-                item = left[order[0]]
-                take = int(min(room[0], item[0] - item[1] + room[1])) if cut else int(item[0])
-                if take <= 0:
+    while waiting:
+        room, sequence = scale.copy(), []
+        while waiting and len(sequence) < segments and room[0] > 0:
+            fits = (left[0] > 0) & (left[0] <= room[0]) & (left[1] <= room[1])
+            match = np.where(fits, (room / scale) @ share, -1.0)
+            item = int(match.argmax())
+            if match[item] < 0:  # nothing fits whole
+                if sequence and not cut:
                     break
-            else:
+                item = int(left[0].argmax())
+            prompt = left[0, item] - left[1, item]
+            take = left[0, item] if match[item] >= 0 or not cut else min(room[0], prompt + room[1])
+            if take <= 0:
                 break
-            item = int(order[at])
-            sequence.append((item, int(begun[item]), take))
-            used = max(0, take - int(left[item, 0] - left[item, 1]))
-            room = room - (take, used)
-            begun[item] += take
-            left[item] -= (take, used)
-            order = np.delete(order, at)
-            if left[item, 0]:
-                order = np.insert(order, int(np.searchsorted(-left[order, 0], -left[item, 0])), item)
+            used = np.array([take, max(0.0, take - prompt)])
+            sequence.append((item, begun[item], int(take)))
+            begun[item] += int(take)
+            room -= used
+            left[:, item] -= used
+            share[:, item] = left[:, item] / scale
+            waiting -= left[0, item] <= 0
         packed.append(sequence)
     return packed
 
@@ -137,24 +131,41 @@ class TextTokens:
         split = [text_units(text) for text in texts]
         current = set().union(*split)
         if len(self.memory) > REMEMBERED_WORDS:
-            self.memory = {u: self.memory[u] for u in current & self.memory.keys()}
-        self._remember(current - self.memory.keys())
+            self.memory = {u: self.memory[u] for u in current if u in self.memory}
+        self._remember({u for u in current if u not in self.memory})
         return [b"".join(map(self.memory.__getitem__, units)) for units in split]
 
+    def count_known(self, part: str) -> int:
+        """Number of tokens of some lines of a text just encoded."""
+        return sum(len(self.memory[unit]) for unit in text_units(part)) // 4
+
+
+@lru_cache(1)
+def text_tokens(definition: str) -> TextTokens:
+    """The encoder of a worker process, which remembers words from one task to the next."""
+    return TextTokens(definition)
+
+
+def first_line(text: str) -> str:
+    """What stands before the first line break; nothing in a text of one line."""
+    return text[:max(text.find("\n"), 0)]
+
 
 def _packed_batches(batches: Iterator[pa.RecordBatch], definition: str, end: int, limits: tuple[int, int, int]) -> Iterator[pa.RecordBatch]:
-    encode, size = TextTokens(definition), limits[0]
+    encode, size = text_tokens(definition), limits[0]
     sequence_id = TaskContext.get().partitionId() << 33
     mark = end.to_bytes(4, "little")
     for batch in batches:
         for at in range(0, len(batch), WINDOW):
             window = batch.slice(at, WINDOW)
-            bodies = [ids + mark for ids in encode(window.column("body").to_pylist())]
+            texts = window.column("body").to_pylist()
+            bodies = [ids + mark for ids in encode(texts)]
+            context = np.array([encode.count_known(first_line(text)) for text in texts])
             names = window.column("doc_id").to_pylist()
             lengths = np.array([len(b) // 4 for b in bodies])
             whole = lengths // size * size
             sequences = [[(i, start, size)] for i in np.flatnonzero(whole).tolist() for start in range(0, int(whole[i]), size)]
-            rest = pack(lengths - whole, lengths - whole, limits, cut=True)
+            rest = pack(lengths - whole, lengths - np.maximum(whole, context), limits, cut=True)
             for sequence in rest:
                 sequences += powers_of_two([(i, int(whole[i]) + start, n) for i, start, n in sequence], size)
             rows = []
@@ -173,9 +184,10 @@ def pack_documents(docs: DataFrame, definition: str, end: int = 1, size: int = 2
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in the document's ids,
     ``ids_crc32`` of those ids, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Full
-    sequences have ``size`` tokens; what a window leaves over is cut at powers of two. All tokens
-    bear loss. A null or empty text is the single id ``end``; a repeated row is packed again. Rows
-    are packed where they are read, so nothing is shuffled. Other columns are ignored.
+    sequences have ``size`` tokens; what a window leaves over is cut at powers of two. The first of
+    several lines is context: it takes room but bears no loss. A null or empty text is the single id
+    ``end``; a repeated row is packed again; an empty table gives no rows. Rows are packed where they
+    are read, so nothing is shuffled. Other columns are ignored.
     """
     bodies = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("body"))
     return bodies.mapInArrow(partial(_packed_batches, definition=definition, end=end, limits=(size, segments, size)), PIECE)

@@ -79,3 +79,15 @@ def test_packing_keeps_all_three_limits(spark):
     alone = [s for s in by.values() if s == [(5000, 10)]]
     assert len(alone) == 1
     assert all(sum(n for n, _ in s) <= 2048 and len(s) <= 6 and sum(x for _, x in s) <= 900 for s in by.values() if s not in alone)
+
+
+def test_scarce_room_decides_what_goes_in():
+    assert packing.pack([6, 4, 4], [0, 4, 0], (10, 9, 4)) == [[(1, 0, 4), (0, 0, 6)], [(2, 0, 4)]]
+    assert packing.pack([6, 6], [6, 6], (10, 9, 10), cut=True) == [[(0, 0, 6), (1, 0, 4)], [(1, 4, 2)]]
+
+
+def test_tables_without_rows(docs_of):
+    none = docs_of(["x"]).limit(0)
+    assert packing.pack_documents(none, tokenizer_definition()).count() == 0
+    assert word_bpe.encoding_digests(none, tokenizer_definition()).count() == 0
+    assert unigram_counts.token_counts(none, scored_pieces()).count() == 0
