@@ -7,9 +7,10 @@ expanding the best nodes found so far. Rounds and steps are Spark joins; only th
 one node's neighbourhood, which has a bounded size, run in numpy, on vectors rounded to one byte per
 dimension. Final scores use the original vectors.
 
-Vectors of different length (norm) get one more dimension that fills them up to the largest norm;
-then the largest inner product is the smallest angle. That dimension follows from the length, which is
-kept apart from the rounded ones, so a few very long vectors don't coarsen the rest.
+Vectors of different length (norm) get one more dimension that fills them up to one norm; then the
+largest inner product is the smallest angle. Beside far longer vectors all others would look alike, so
+each class of lengths, which differ by a factor of two at most, has a graph of its own. Queries start
+from their own node and from a few nodes of each class.
 """
 
 from __future__ import annotations
@@ -54,13 +55,13 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def _codes(batches: Iterator[pa.RecordBatch], norm: float) -> Iterator[pa.RecordBatch]:
-    """Each vector as one byte per dimension, then its length as a share of ``norm`` (float)."""
+    """Each vector's class of length, and its code: one byte per dimension, then its length as a share of ``norm`` (float)."""
     for batch in batches:
         rows = _matrix(batch.column("vector"))
-        length = (np.linalg.norm(rows, axis=1) / norm).astype(np.float32)
+        length = np.maximum(np.linalg.norm(rows, axis=1) / norm, 1e-37).astype(np.float32)
         scaled = np.rint(rows / np.abs(rows).max(axis=1, keepdims=True) * 127).astype(np.int8)
         packed = pa.array([r.tobytes() + n.tobytes() for r, n in zip(scaled, length)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), packed], ["node", "code"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.frexp(length)[1], pa.int32()), packed], ["node", "class", "code"])
 
 
 def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +73,9 @@ def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _apart(rows: np.ndarray, factor: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Half the squared distance of all pairs, filling dimension included."""
+    """Half the squared distance of all pairs of one class, filling dimension included; the class's longest length counts as 1."""
+    factor, length = factor / length, np.frexp(length)[0]
+    factor = factor * length
     square = length ** 2
     fill = np.sqrt(np.maximum(1 - square, 0))
     return (np.add.outer(square, square) + np.subtract.outer(fill, fill) ** 2) / 2 - (rows @ rows.T) * np.outer(factor, factor)
@@ -130,9 +133,10 @@ def _around(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def neighbour_graph(codes: DataFrame, degree: int = 32, rounds: int = 6) -> DataFrame:
-    """``node`` and ``near``, its nearest nodes as (distance, id), for rows of ``node`` and ``code``."""
-    groups = max(1, codes.count() // GROUP)
-    draws = F.array(*[F.pmod(F.xxhash64(F.lit(i), "node"), F.lit(groups)) + i * groups for i in range(GROUPINGS)])
+    """``node`` and ``near``, its nearest nodes of its class as (distance, id), for rows of ``node``, ``class`` and ``code``."""
+    groups = {row["class"]: max(1, row["count"] // GROUP) for row in codes.groupBy("class").count().collect()}
+    sizes = F.create_map(*[F.lit(x) for pair in groups.items() for x in pair]) if groups else F.lit(None).cast("map<int,int>")
+    draws = F.array(*[F.struct("class", F.lit(i), F.pmod(F.xxhash64(F.lit(i), "node"), F.element_at(sizes, F.col("class")))) for i in range(GROUPINGS)])
     grouped = codes.select(F.explode(draws).alias("centre"), "node", "code", F.lit(9.0).cast("float").alias("worst"))
     graph = None
     for turn in range(rounds + 1):
@@ -150,8 +154,7 @@ def neighbour_graph(codes: DataFrame, degree: int = 32, rounds: int = 6) -> Data
 def _step(batches: Iterator[pa.RecordBatch], beam: int) -> Iterator[pa.RecordBatch]:
     """Score new candidates against their query and keep the best ``beam`` of all."""
     for batch in batches:
-        queries, scale, length = _decoded(batch.column("query_code"))
-        queries *= (scale / length)[:, None]
+        queries, _, _ = _decoded(batch.column("query_code"))  # a query's own length changes no order
         nodes, pools = [], []
         for i, query in enumerate(queries):
             fresh = batch.column("fresh")[i].values
@@ -168,20 +171,27 @@ def _step(batches: Iterator[pa.RecordBatch], beam: int) -> Iterator[pa.RecordBat
                                          ["node", "query_code", "pool"])
 
 
-def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, degree: int = 32, beam: int = 192, most_steps: int = 12) -> DataFrame:
+def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, degree: int = 32, beam: int = 192) -> DataFrame:
     """Greedy search: ``node`` (the query) and ``found``, the ids of the best nodes it reached.
 
     ``queries`` has ``node``, where the walk starts, and ``query_code``. Each step expands all open
-    nodes among the best ``beam``; a query is done when none is open.
+    nodes among the best ``beam``; a query is done when none is open. Nodes are opened once, so all end.
+    The first step also looks at ``degree`` nodes of each class of lengths.
     """
+    turn = Window.partitionBy("class").orderBy(F.xxhash64("node"), "node")
+    entries = [row.node for row in codes.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= degree).select("node").collect()]
     around = written(_around(graph, degree, 0).distinct(), "around")
     pool = "array<struct<distance:float,id:long,open:boolean>>"
     begin = F.array(F.struct(F.lit(9.0).alias("distance"), F.col("node").alias("id"), F.lit(True).alias("open"))).cast(pool)
     state, done = queries.select("node", "query_code", begin.alias("pool")), []
-    for _ in range(most_steps):
+    while True:
         opened = state.select(F.col("node").alias("query"), F.explode(F.filter("pool", lambda p: p["open"])).alias("p"), F.col("pool.id").alias("has"))
         reached = (opened.join(around, F.col("p.id") == F.col("centre"))
-                   .where(~F.array_contains("has", F.col("member"))).select("query", "member").distinct())
+                   .where(~F.array_contains("has", F.col("member"))).select("query", "member"))
+        if not done:
+            first = F.explode(F.array(*map(F.lit, entries)).cast("array<long>"))
+            reached = reached.unionAll(queries.select("node", first.alias("member")).where("node != member"))
+        reached = reached.distinct()
         fresh = (reached.join(codes.select(F.col("node").alias("member"), "code"), "member")
                  .groupBy("query").agg(F.collect_list(F.struct("member", "code")).alias("fresh")))
         closed = F.transform("pool", lambda p: F.struct(p["distance"].alias("distance"), p["id"].alias("id"), F.lit(False).alias("open")))
@@ -195,8 +205,6 @@ def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, degree: int = 3
         state = after.where(open_now)
         if state.isEmpty():
             break
-    else:
-        done.append(state)
     found = done[0]
     for part in done[1:]:
         found = found.unionAll(part)
@@ -217,17 +225,14 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     order = Window.partitionBy("vector").orderBy("id")
     firsts = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= k + 1)
     nodes = written(firsts.groupBy("vector").agg(F.min("id").alias("node"), F.array_sort(F.collect_set("id")).alias("members")), "nodes")
-    length = F.sqrt(inner_product(F.col("vector"), F.col("vector")))
-    norm, usual = (x or 1.0 for x in nodes.agg(F.max(length), F.avg(length)).first())
-    # Far longer vectors score high with many queries but are near few nodes: every query tries them.
-    long = nodes.where(length > 2 * usual).orderBy(length.desc(), "node").limit(degree).select("node").collect()
-    tried = F.array(*[F.lit(row.node) for row in long]).cast("array<long>")
+    norm = nodes.agg(F.max(F.sqrt(inner_product(F.col("vector"), F.col("vector"))))).first()[0] or 1.0
     codes = written(nodes.select(F.col("node").alias("id"), "vector").mapInArrow(
-        partial(_codes, norm=norm), "node long, code binary"), "codes")
+        partial(_codes, norm=norm * 1.001), "node long, class int, code binary"), "codes")
     graph = neighbour_graph(codes, degree, rounds)
-    asked = rows.where(is_query).join(nodes.select("vector", "node"), "vector").select(F.col("id").alias("query_id"), "node", "vector")
+    # Merged: a broadcast table keyed by vectors takes far more of the driver's memory than its rows.
+    asked = rows.where(is_query).join(nodes.select("vector", "node").hint("merge"), "vector").select(F.col("id").alias("query_id"), "node", "vector")
     starts = codes.join(asked.select("node").distinct(), "node", "left_semi").select("node", F.col("code").alias("query_code"))
-    found = walk(starts, codes, graph, degree, beam).select("node", F.explode(F.array_union("found", tried)).alias("other"))
+    found = walk(starts, codes, graph, degree, beam).select("node", F.explode("found").alias("other"))
     scored = (asked.join(found, "node")
               .join(nodes.select(F.col("node").alias("other"), F.col("vector").alias("other_vector"), "members"), "other")
               .select("query_id", inner_product(F.col("vector"), F.col("other_vector")).alias("score"), F.explode("members").alias("vec_id"))

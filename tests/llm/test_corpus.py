@@ -123,11 +123,12 @@ def test_neighbours_reach_the_recall_and_leave_out_unusable_vectors(spark):
     assert neighbours.nearest(table.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
-def test_one_very_long_vector_leaves_the_recall_of_the_others(spark):
+@pytest.mark.parametrize("long, times", [([7], 100), (range(0, 2000, 17), 10)])
+def test_far_longer_vectors_leave_the_recall(spark, long, times):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(2000, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    vectors[7] *= 100
+    vectors[list(long)] *= times
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = neighbours.nearest(table, F.col("id") % 20 == 0, k=10, beam=48).toPandas()
     scores = vectors @ vectors.T
