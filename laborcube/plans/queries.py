@@ -21,10 +21,10 @@ from laborcube.operators import places, profile
 from laborcube.operators.joins import null_safe_join
 from laborcube.operators.labels import apply_labels as label_persons
 from laborcube.operators.measures import (
-    dimension_indicators as one_breakdown, labour_totals as labour_totals_by, median_income as median_income_by,
-    population_totals as population_totals_by, ratio, with_formality,
+    dimension_indicators as one_breakdown, labour_totals as labour_totals_by, population_totals as population_totals_by,
+    ratio, with_formality,
 )
-from laborcube.operators.median import approx_weighted_median, valid_pair
+from laborcube.operators.median import approx_weighted_median, valid_pair, weighted_median
 from laborcube.operators.reconcile import annual_reconciliation as annual_from_monthly
 from laborcube.operators.reconcile import monthly_reconciliation, tolerance_check
 from laborcube.operators.reconcile import tolerance_summary as summarise_tolerance
@@ -180,30 +180,38 @@ def informality_by_month(spark: SparkSession, folder: str) -> DataFrame:
                       ratio(F.col("informal"), F.col("employed")).alias("informality_rate"))
 
 
-def _employed_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    df = pipeline.labelled(spark, folder, variables=["DPTO"]).withColumn("month", F.col("MES"))
-    return df.where((F.col("OCI") == 1) & F.col("DPTO_label").isNotNull())
+def _department_incomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and number of the employed by department, month and valid income; null stands for all other incomes.
 
+    Written to the shared folder, so that counts and medians come from one scan of the people.
+    """
+    people = pipeline.labelled(spark, folder, variables=["DPTO"])
+    valid = valid_pair(F.col("P6500"), F.col("FEX_C18"))
+    sums = people.where((F.col("OCI") == 1) & F.col("DPTO_label").isNotNull()).groupBy(
+        "year", F.col("MES").alias("month"), "DPTO_label", F.when(valid, F.col("P6500").cast("double")).alias("P6500")).agg(
+        F.sum(F.when(valid, F.col("FEX_C18"))).alias("FEX_C18"), F.count_if(valid).alias("n_valid"))
+    path = fresh_path(spark, "department-incomes")
+    sums.write.parquet(path)
+    return spark.read.parquet(path)
 
-def _with_valid_counts(df: DataFrame, medians: DataFrame) -> DataFrame:
+
+def _with_valid_counts(incomes: DataFrame, medians: DataFrame) -> DataFrame:
     keys = ["year", "month", "DPTO_label"]
-    counts = df.groupBy(*keys).agg(F.count_if(valid_pair(F.col("P6500"), F.col("FEX_C18"))).alias("n_valid"))
-    out = null_safe_join(counts, medians, keys, "left")
+    out = null_safe_join(incomes.groupBy(*keys).agg(F.sum("n_valid").alias("n_valid")), medians, keys, "left")
     return out.select(F.col("year").cast("int"), F.col("month").cast("int"), "DPTO_label",
                       F.col("median_income").cast("double"), F.col("n_valid").cast("bigint"))
 
 
 def median_income_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Exact weighted median income of the employed by department and month."""
-    df = _employed_by_department(spark, folder)
-    return _with_valid_counts(df, median_income_by(df, ["DPTO_label"]))
+    incomes = _department_incomes(spark, folder)
+    return _with_valid_counts(incomes, weighted_median(incomes, ["year", "month", "DPTO_label"], "P6500", "FEX_C18", "median_income"))
 
 
 def approx_median_income(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted median income within 1% rank error, by department and month."""
-    df = _employed_by_department(spark, folder)
-    keys = ["year", "month", "DPTO_label"]
-    return _with_valid_counts(df, approx_weighted_median(df, keys, "P6500", "FEX_C18", "median_income"))
+    incomes = _department_incomes(spark, folder)
+    return _with_valid_counts(incomes, approx_weighted_median(incomes, ["year", "month", "DPTO_label"], "P6500", "FEX_C18", "median_income"))
 
 
 def dimension_indicators(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,9 +21,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
-    """Changes whenever a file of the table does: number of files and a digest of names, times and sizes."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name))
-    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+    """Changes whenever a file of the table does: time of the last change at the path, total size and the files' names.
+
+    Asks the file system only, so no Spark job runs. A file replaced deep in a partition folder counts if its
+    name or size differs, as it does in whatever Spark writes.
+    """
+    path = table_path(folder, name)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles()
+    target, store = _at_store(spark, path)
+    return store.getFileStatus(target).getModificationTime(), store.getContentSummary(target).getLength(), hash(frozenset(files))
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,11 +58,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def _at_store(spark: SparkSession, path: str) -> tuple:
+    """A path and the file system that its scheme names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whichever file system its scheme names."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+    target, store = _at_store(spark, path)
+    return bool(store.exists(target))
 
 
 def utc_instant(text: str):

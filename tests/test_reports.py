@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from laborcube.operators import precision, social
+from laborcube.operators import precision, profile, social
 from laborcube.operators.period_cube import period_cube
 
 
@@ -93,3 +93,19 @@ def test_precision_follows_strata_and_units(spark):
 def test_periods_need_all_their_months(spark):
     found = period_cube(survey(spark)).where("dimension = 'nacional'").collect()
     assert [(r.period_type, r.year, r.month, r.population, r.employed, r.median_income) for r in found] == [("quarter", 2024, 3, 14.0, 8.0, 200.0)]
+
+
+def test_sectors_keep_unknown_formality_apart(spark):
+    people = spark.createDataFrame(
+        [("A", 30, 1, 1, 4.0), ("A", 30, 1, 0, 3.0), ("A", 30, 1, None, 1.0), ("A", 14, 1, 0, 9.0), ("A", 30, None, None, 9.0), ("B", 30, 1, None, 2.0),
+         ("C", 30, None, None, 2.0), (None, 30, 1, 1, 2.0)], "RAMA2D_R4_label string, P6040 int, OCI int, formal_employment int, FEX_C18 double")
+    found = rows(social.informality_by_sector(people.selectExpr("*", "2024 year", "6 MES")), "sector")
+    assert {k[0]: tuple(r.values())[3:] for k, r in found.items()} == {
+        "A": (8.0, 4.0, 3.0, 1.0, 37.5, 12.5, pytest.approx(300 / 7)), "B": (2.0, 0.0, 0.0, 2.0, 0.0, 100.0, None), "C": (0.0, 0.0, 0.0, 0.0, None, None, None)}
+
+
+def test_column_profile(spark):
+    table = spark.createDataFrame([(1, None), (None, None), (3, "x")], "a int, b string")
+    found = [tuple(r) for r in profile.column_profile(table, ["b", "missing", "a"]).collect()]
+    assert sorted(found) == [("a", True, "int", 1, 3), ("b", True, "string", 2, 3), ("missing", False, None, None, 3)]
+    assert profile.column_profile(table.limit(0), ["a"]).first().n_null == 0

@@ -5,8 +5,8 @@ import os
 from glob import glob
 
 from laborcube.operators.analytics import kpi_deltas
-from laborcube.plans import pipeline, queries
-from laborcube.session import work_dir
+from laborcube.plans import jobs, pipeline, queries
+from laborcube.session import table_version, work_dir
 
 
 def newest(spark, name):
@@ -32,3 +32,38 @@ def test_metadata_coverage_and_yearly_table_are_written(spark, sf0001):
 def test_an_empty_slice_has_a_row_per_measure(spark, sf0001):
     rows = kpi_deltas(pipeline.cube(spark, sf0001), years=[1900], measures=["unemployment_rate", "employed"]).collect()
     assert {r.measure for r in rows} == {"unemployment_rate", "employed"} and all(r.latest is None for r in rows)
+
+
+def test_the_codebook_job_publishes_three_files(spark, scratch):
+    # Made up for the test: one answer given twice and a variable without answers.
+    sheet = spark.createDataFrame(
+        [(3, "pier", "", "", "", "", "2", "long"), (1, "pier", "Pier", "", "", "", "2", "short"), (2, "pier", "", "", "", "", "10", "old"), (4, "mast", "Mast", "", "", "", None, None)],
+        "row_order long, nombre_variable string, etiqueta_variable string, descripcion string, pregunta_literal string, tipo_variable string, codigo_categoria string, categoria string")
+    out = jobs.build_codebook(sheet, scratch)
+    assert sorted(r.row_order for r in spark.read.parquet(f"{scratch}/clean.parquet").collect()) == [1, 2, 4]
+    assert {r.nombre_variable: r.etiqueta_variable for r in spark.read.parquet(f"{scratch}/metadata.parquet").collect()} == {"PIER": "Pier", "MAST": "Mast"}
+    written = [json.loads(line) for part in glob(f"{scratch}/mappings.json/part-*") for line in open(part, encoding="utf-8")]
+    assert {"variable": "PIER", "labels": {"10": "old", "2": "short"}} in written
+    assert [r.first_label for r in out.conflicts.collect()] == ["short"]
+
+
+def test_reconciliation_files_hold_the_compared_months(spark, sf0001, scratch):
+    official = queries.reshape_official_table(spark, sf0001)
+    monthly = jobs.reconcile_official_figures(pipeline.cube(spark, sf0001), official, scratch).toPandas()
+    assert len(monthly)
+    written = spark.read.csv(f"{scratch}/monthly.csv", header=True, inferSchema=True).toPandas()
+    assert list(written.columns) == list(monthly.columns)
+    numbers = monthly.select_dtypes("number").columns
+    a, b = (t.sort_values(["year", "month"]).reset_index(drop=True)[numbers].astype(float) for t in (written, monthly))
+    assert ((a - b).abs().fillna(0) <= 0.00005 + 1e-9).all().all() and (a.isna() == b.isna()).all().all()
+    yearly = spark.read.csv(f"{scratch}/annual.csv", header=True, inferSchema=True).toPandas()
+    assert sorted(yearly["year"]) == sorted(monthly["year"].unique())
+
+
+def test_a_rewritten_table_is_noticed(spark, scratch):
+    seen = []
+    for rows in (3, 3, 4):
+        spark.range(rows).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/people.parquet")
+        seen.append(table_version(spark, scratch, "people"))
+        assert table_version(spark, scratch, "people") == seen[-1]
+    assert len(set(seen)) == 3
