@@ -10,6 +10,8 @@ stands in the document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +32,43 @@ TERM = r"\p{L}[\p{L}\p{N}]{2,}+"
 PIECE = r"(?s).{1,4000}+[\p{L}\p{N}]*+"
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(values: Column) -> Column:
+    """Sum of all values before each."""
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+    return F.aggregate(values, begin, lambda done, n: F.struct(
+        (done["at"] + n).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")), lambda done: done["all"])
+
+
+def _positions(lengths: Column) -> Column:
+    """Where each of some consecutive pieces starts, given their lengths.
+
+    Extending an array copies it, so sums run over runs of about a root of the number of pieces each.
+    """
+    def joined(runs: Column) -> Column:
+        starts = _running(F.transform(runs, lambda r: F.aggregate(r, F.lit(0), lambda total, n: total + n)))
+        return F.flatten(F.zip_with(runs, starts, lambda r, start: F.transform(_running(r), lambda at: at + start)))
+
+    def cut(all_lengths: Column) -> Column:
+        run = F.ceil(F.sqrt(F.size(all_lengths))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_lengths), run), lambda i: F.slice(all_lengths, i, run))
+
+    return _with(_with(lengths, cut), joined)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches in ``text`` as an array of (start, end, value), counted in code points."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
-
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + pair["gap"]
-        end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.when(pair["value"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found")))
-
-    return F.aggregate(pairs, start, step, lambda done: done["found"])
+    def placed(values: Column) -> Column:
+        # One more gap than matches: the text after the last.
+        steps = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0)))
+        ends = F.slice(_positions(steps), F.lit(2), F.size(values))
+        return F.zip_with(ends, values, lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
+
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _luhn(digits: Column) -> Column:

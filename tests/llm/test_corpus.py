@@ -1,6 +1,7 @@
 """Shards, personal data, scores, neighbours and the pipeline."""
 
 import os
+import random
 import re
 import zlib
 
@@ -39,6 +40,39 @@ def test_personal_data_matches_the_plain_patterns(docs_of, odd_texts):
     assert all(not rows[i] for i in range(len(odd_texts)))
 
 
+PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def plain_spans(text):
+    """Personal data found by the plain patterns and checked number by number."""
+    found = []
+    for rank, (kind, pattern) in enumerate(PLAIN.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in re.findall("[0-9]", m[0])]
+            twice = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+            good = {"email": True, "ip": kind == "ip" and all(int(part) <= 255 for part in m[0].split(".")),
+                    "card": 14 <= len(digits) <= 19 and sum(twice) % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+            found += [(m.start(), rank, m.end(), m[0])] * good
+    return sorted(found)
+
+
+def test_all_kinds_equal_the_plain_patterns(docs_of):
+    draw = random.Random(4)
+    parts = ["+", "@", ".", "-", " ", "(", ")", "1", "0", "25", "7", "é", "b.c", "4111 1111 1111 1111", "4012888888881881", "+44 20 7946 0958", "10.0.0.255", "x@y.zz"]
+    texts = ["".join(draw.choices(parts, k=30)) for _ in range(400)]  # made up
+    expected = [plain_spans(t) for t in texts]
+    assert {rank for spans in expected for _, rank, _, _ in spans} == {0, 1, 2, 3}
+    found = docs_of(texts).select("doc_id", pii.base_spans(F.col("text")).alias("spans")).collect()
+    assert all([tuple(s) for s in r.spans] == expected[r.doc_id] for r in found)
+
+
+def test_very_many_addresses_in_one_text(docs_of):
+    text = "".join(f"é q{i % 7}@a.io " for i in range(50_000))  # made up
+    (spans,) = docs_of([text]).select(pii.base_spans(F.col("text"))).first()
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer(PLAIN["email"], text)]
+
+
 def test_a_term_found_only_beside_an_entity_is_removed(docs_of):
     texts = [f"common words here {i}" for i in range(40)] + [f"common words Zanzibarov a{i // 4}@b.org common words" for i in range(4)]
     clean = {r.doc_id: r.text for r in pii.sanitised(docs_of(texts)).collect()}
