@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborcube.llm.tables import written
+from laborcube.llm.tables import shuffled, written
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = links.select("a", "b").union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(shuffled(least), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them. Links have a > b."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = links.join(shuffled(least), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
 
 

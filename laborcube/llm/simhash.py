@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborcube.llm.components import components
-from laborcube.llm.tables import text_or_empty, written
+from laborcube.llm.tables import shuffled, text_or_empty, written
 
 BITS = 64
 HASH_SEED = 42
@@ -94,7 +94,7 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
         variants += [F.struct(F.lit(low + i).alias("open"), part.bitwiseAND(F.lit(~(1 << i))).alias("rest")) for i in range(width)]
     indexed = prints.select("node", "fingerprint", F.explode(F.array(*variants)).alias("variant"))
     indexed = indexed.select("node", "fingerprint", "variant.open", "variant.rest")
-    left, right = indexed.alias("l"), indexed.alias("r")
+    left, right = indexed.alias("l"), shuffled(indexed.alias("r"))
     differing = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     return left.join(right, (F.col("l.open") == F.col("r.open")) & (F.col("l.rest") == F.col("r.rest"))
                      & (F.col("l.node") < F.col("r.node")) & (F.bit_count(differing) <= distance)
@@ -115,7 +115,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     prints = written(fingerprints(docs, words), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     grouped = components(close_pairs(nodes.where("node is not null"), distance))
-    named = nodes.join(grouped, "node", "left").select(
+    named = nodes.join(shuffled(grouped), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
+    return prints.join(shuffled(named), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint"), "component_id")

@@ -19,6 +19,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the input, so that joins shuffle it and never gather it at Spark's driver.
+
+    Written tables are compressed: one that looks small enough to broadcast can take many times its size there.
+    """
+    return df.hint("merge")
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -62,3 +62,8 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (102, 101)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {101: 100, 102: 100}
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(docs_of):
+    plan = near_duplicates(docs_of(["a b c d e", "a b c d e", "f g"]))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
