@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
-from laborcube.operators.cube import indicator_cube
+from laborcube.operators.cube import finest_cells, indicator_cube
 from laborcube.operators.measures import dimension_indicators
 from laborcube.plans import pipeline
 from laborcube.schema import BREAKDOWNS, CUBE_COLUMNS
@@ -40,3 +40,19 @@ def test_breakdown_with_missing_column_is_skipped(labelled):
     cube = indicator_cube(labelled.drop("AREA_label"))
     dims = {r.dimension for r in cube.select("dimension").distinct().collect()}
     assert "ciudad" not in dims and "ciudad_sexo" not in dims and "dpto_sexo" in dims
+
+
+def test_medians_of_widely_spread_incomes(labelled):
+    # Incomes made up for the test: nearly all different, some zero or negative, over many orders of magnitude.
+    draw = F.pmod(F.xxhash64("DIRECTORIO", "SECUENCIA_P", "ORDEN"), F.lit(4001)) - 800
+    people = labelled.withColumn("P6500", (draw * F.abs(draw) * 7).cast("double"))
+    some = {name: BREAKDOWNS[name] for name in ("nacional", "sexo")}
+    found = {(r.year, r.month, r.dimension, r.P3271_label): r.median_income for r in indicator_cube(people, some).collect()}
+    plain = {(r.year, r.month, "sexo", r.P3271_label): r.median_income for r in dimension_indicators(people).collect()}
+    plain |= {(r.year, r.month, "nacional", None): r.median_income for r in dimension_indicators(people, [], "nacional").collect()}
+    assert found == plain
+
+
+def test_people_are_summed_before_they_are_spread_over_breakdowns(labelled):
+    people = labelled.limit(300)
+    assert finest_cells(people.unionAll(people)).count() <= 300
