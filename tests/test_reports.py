@@ -109,3 +109,12 @@ def test_column_profile(spark):
     found = [tuple(r) for r in profile.column_profile(table, ["b", "missing", "a"]).collect()]
     assert sorted(found) == [("a", True, "int", 1, 3), ("b", True, "string", 2, 3), ("missing", False, None, None, 3)]
     assert profile.column_profile(table.limit(0), ["a"]).first().n_null == 0
+
+
+def test_sums_by_sampling_unit_shuffle_people_once(spark):
+    people = spark.createDataFrame([(2024, 1, "s", 1, "A", 2.0), (2024, 1, "s", 1, None, 3.0)],
+                                   "year int, month int, stratum string, unit long, DPTO_label string, w double")
+    spread = precision.by_unit(people, {"nacional": (), "departamento": ("DPTO_label",)}, ["DPTO_label"])
+    units = spread.groupBy("dimension", "year", "month", "DPTO_label", "stratum", "share", "unit").sum("w")
+    assert units._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.dimension, r[-1]) for r in units.collect()} == {("nacional", 5.0), ("departamento", 2.0)}
