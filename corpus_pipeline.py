@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from laborcube.llm import exact_dedup, packing, pii, simhash, toxicity
 from laborcube.llm.queries import tokenizer_definition, toxicity_model
-from laborcube.llm.tables import written
+from laborcube.llm.tables import shuffled, written
 from laborcube.session import read_table
 
 
@@ -32,9 +32,9 @@ def one_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame]) -> D
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
     groups = grouped(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))).select(F.col("doc_id").alias("row"), "group")
     order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
-    members = written(groups.join(rows.select("row", order.alias("order")), "row"), "members")
+    members = written(groups.join(shuffled(rows.select("row", order.alias("order"))), "row"), "members")
     kept = members.groupBy("group").agg(F.min("order").alias("first")).select("first.row")
-    return rows.join(members.join(kept, "row", "left_anti").select("row"), "row", "left_anti").select("doc.*")
+    return rows.join(shuffled(members.join(shuffled(kept), "row", "left_anti").select("row")), "row", "left_anti").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the first document of each group of near copies."""
     def grouped(texts: DataFrame) -> DataFrame:
         found = written(simhash.near_duplicates(texts, words=4, distance=4).select("doc_id", F.col("component_id").alias("group")), "near-copies")
-        return found.join(found.where("doc_id > group").select("group").distinct(), "group", "left_semi")
+        return found.join(shuffled(found.where("doc_id > group").select("group").distinct()), "group", "left_semi")
     return one_of_each(docs, grouped)
 
 
