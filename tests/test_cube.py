@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
-from laborcube.operators.cube import finest_cells, indicator_cube
+from laborcube.operators.cube import finest_cells, indicator_cube, joint_sets
 from laborcube.operators.measures import dimension_indicators
 from laborcube.plans import pipeline
 from laborcube.schema import BREAKDOWNS, CUBE_COLUMNS
@@ -56,3 +56,10 @@ def test_medians_of_widely_spread_incomes(labelled):
 def test_people_are_summed_before_they_are_spread_over_breakdowns(labelled):
     people = labelled.limit(300)
     assert finest_cells(people.unionAll(people)).count() <= 300
+
+
+def test_few_joint_sets_hold_every_breakdown_once():
+    joint = joint_sets(BREAKDOWNS)
+    assert len(joint) <= 7
+    assert sorted(name for members in joint.values() for name in members) == sorted(BREAKDOWNS)
+    assert all(set(cols) <= set(own) for own, members in joint.items() for cols in members.values())
