@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
-from laborcube.operators.cube import finest_cells, indicator_cube, joint_sets
+from laborcube.operators.cube import breakdown_sums, finest_cells, indicator_cube, joint_sets
 from laborcube.operators.measures import dimension_indicators
 from laborcube.plans import pipeline
 from laborcube.schema import BREAKDOWNS, CUBE_COLUMNS
@@ -63,3 +63,9 @@ def test_few_joint_sets_hold_every_breakdown_once():
     assert len(joint) <= 7
     assert sorted(name for members in joint.values() for name in members) == sorted(BREAKDOWNS)
     assert all(set(cols) <= set(own) for own, members in joint.items() for cols in members.values())
+
+
+def test_sums_do_not_multiply_rows_by_joint_sets(labelled):
+    labels = sorted({c for cols in BREAKDOWNS.values() for c in cols})
+    plan = breakdown_sums(labelled.withColumn("month", F.col("MES")), BREAKDOWNS, labels, ["P6500"], ["FEX_C18"])._jdf.queryExecution().optimizedPlan()
+    assert "Expand" not in plan.toString()
