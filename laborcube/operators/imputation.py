@@ -14,8 +14,7 @@ BLOCK = ["P3042", "P6040", "DPTO"]
 UNPAID = [6, 8]
 
 
-def _last_first(*columns: str) -> list:
-    return [F.col(c).asc_nulls_last() for c in columns]
+BEFORE = (Window.unboundedPreceding, -1)
 
 
 def impute_income(people: DataFrame) -> DataFrame:
@@ -25,7 +24,9 @@ def impute_income(people: DataFrame) -> DataFrame:
     the nearest person before them with a valid income, or else the nearest after. Unpaid work gets no donor.
 
     A group can hold a third of the survey, so no task puts a whole group in order: people are ordered within
-    one education, age and department, and only the first and last donors of these blocks within the group.
+    one education, age and department, and only the first and last donors of these blocks within the group. Who comes
+    next is looked up in reverse order: Spark extends a frame row by row from its start, but scans one of all following
+    rows anew for each row.
     """
     employed = people.where(F.col("OCI") == 1).dropDuplicates(PERSON_KEY)
     donor = F.when(finite(F.col(INCOME)), F.struct(F.col(INCOME).cast("double").alias("income"), *PERSON_KEY))
@@ -34,13 +35,14 @@ def impute_income(people: DataFrame) -> DataFrame:
     place = F.struct(*PERSON_KEY)
     blocks = rows.groupBy(*ALIKE, *BLOCK).agg(F.min_by("own", F.when(F.col("own").isNotNull(), place)).alias("first"),
                                               F.max_by("own", F.when(F.col("own").isNotNull(), place)).alias("last"))
-    in_group = Window.partitionBy(*ALIKE).orderBy(*_last_first(*BLOCK))
-    blocks = blocks.select(*ALIKE, *BLOCK, F.last("last", True).over(in_group.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-                           F.first("first", True).over(in_group.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
-
-    in_block = Window.partitionBy(*ALIKE, *BLOCK).orderBy(*PERSON_KEY)
-    near = rows.select("*", F.last("own", True).over(in_block.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-                       F.first("own", True).over(in_block.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+    group, block = Window.partitionBy(*ALIKE), Window.partitionBy(*ALIKE, *BLOCK)
+    onward = group.orderBy(*[F.col(c).asc_nulls_last() for c in BLOCK]).rowsBetween(*BEFORE)
+    backward = group.orderBy(*[F.col(c).desc_nulls_first() for c in BLOCK]).rowsBetween(*BEFORE)
+    blocks = blocks.select(*ALIKE, *BLOCK, F.last("last", True).over(onward).alias("earlier"), F.last("first", True).over(backward).alias("later"))
+
+    onward = block.orderBy(*[F.col(c).asc() for c in PERSON_KEY]).rowsBetween(*BEFORE)
+    backward = block.orderBy(*[F.col(c).desc() for c in PERSON_KEY]).rowsBetween(*BEFORE)
+    near = rows.select("*", F.last("own", True).over(onward).alias("before"), F.last("own", True).over(backward).alias("after"))
     paid = ~F.coalesce(F.col("P6430").isin(UNPAID), F.lit(False))
     found = null_safe_join(near, blocks, [*ALIKE, *BLOCK]).withColumn(
         "from", F.when(F.col("own").isNull() & paid, F.coalesce("before", "earlier", "after", "later")))

@@ -113,6 +113,12 @@ def test_missing_incomes_come_from_the_nearest_respondent(people, named):
     assert filled > 30
 
 
+def test_looking_for_respondents_takes_no_frame_of_all_following_rows(people):
+    # Such a frame is scanned anew for each row, so its time grows with the square of a group.
+    plan = imputation.impute_income(people)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 @pytest.fixture(scope="module")
 def labelled(people):
     sector = F.when(F.col("P6430").isNotNull(), F.when(F.col("ORDEN") % 3 == 0, "farming").otherwise("trade"))
