@@ -88,3 +88,17 @@ def test_cube_store_versions_and_pruning(spark, scratch):
     cube_store.replace_months(spark, root, spark.createDataFrame([row("nacional", 2025, 2, 7.0)], schema))
     all_rows = {(r.year, r.month): r.population for r in cube_store.read_cube(spark, root).collect()}
     assert all_rows == {(2024, 1): 5.0, (2025, 2): 7.0}
+
+
+def test_a_growing_partition_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 40000, numPartitions=8).select(F.lit(2024).alias("year"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        version = cube_store.write_cube(rows, os.path.join(scratch, "table"), ["year", "text"], ["year"], growing=True)
+    finally:
+        spark.conf.set(size, before)
+    files = [name for name in os.listdir(os.path.join(version, "year=2024")) if name.endswith(".parquet")]
+    assert len(files) > 2
+    assert spark.read.parquet(version).distinct().count() == 40000
