@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborcube.llm.tables import written
+from laborcube.llm.tables import shuffled, written
 
 #: Members of a random group at the start, and how many such groups each node is in. More than one
 #: is needed: links must lead out of a group.
@@ -142,8 +142,8 @@ def neighbour_graph(codes: DataFrame, degree: int = 32, rounds: int = 6) -> Data
     for turn in range(rounds + 1):
         if graph is not None:
             worst = F.when(F.size("near") < degree, F.lit(9.0)).otherwise(F.element_at("near.distance", -1)).cast("float")
-            known = codes.join(graph, "node", "left").select("node", "code", F.coalesce(worst, F.lit(9.0)).cast("float").alias("worst"))
-            grouped = _around(graph, degree, turn).join(known, F.col("member") == F.col("node")).select("centre", "node", "code", "worst")
+            known = codes.join(shuffled(graph), "node", "left").select("node", "code", F.coalesce(worst, F.lit(9.0)).cast("float").alias("worst"))
+            grouped = _around(graph, degree, turn).join(shuffled(known), F.col("member") == F.col("node")).select("centre", "node", "code", "worst")
         members = grouped.groupBy("centre").agg(F.collect_list(F.struct("node", "code", "worst")).alias("members"))
         keep = degree if graph is None else degree // 4
         found = members.select("members").mapInArrow(partial(_compare_members, keep=keep), f"node long, near {_PARTNERS}")
@@ -180,22 +180,24 @@ def walk(queries: DataFrame, codes: DataFrame, graph: DataFrame, degree: int = 3
     """
     turn = Window.partitionBy("class").orderBy(F.xxhash64("node"), "node")
     entries = [row.node for row in codes.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= degree).select("node").collect()]
-    around = written(_around(graph, degree, 0).distinct(), "around")
+    around = written(_around(graph, degree, 0).groupBy("centre").agg(F.collect_set("member").alias("members")), "around")
     pool = "array<struct<distance:float,id:long,open:boolean>>"
     begin = F.array(F.struct(F.lit(9.0).alias("distance"), F.col("node").alias("id"), F.lit(True).alias("open"))).cast(pool)
     state, done = queries.select("node", "query_code", begin.alias("pool")), []
     while True:
-        opened = state.select(F.col("node").alias("query"), F.explode(F.filter("pool", lambda p: p["open"])).alias("p"), F.col("pool.id").alias("has"))
-        reached = (opened.join(around, F.col("p.id") == F.col("centre"))
-                   .where(~F.array_contains("has", F.col("member"))).select("query", "member"))
+        opened = state.select(F.col("node").alias("query"), F.explode(F.filter("pool", lambda p: p["open"])).alias("p"))
+        reached = (opened.select("query", F.col("p.id").alias("centre")).join(shuffled(around), "centre")
+                   .groupBy("query").agg(F.flatten(F.collect_list("members")).alias("reached")))
+        members = F.coalesce("reached", F.array().cast("array<long>"))
         if not done:
-            first = F.explode(F.array(*map(F.lit, entries)).cast("array<long>"))
-            reached = reached.unionAll(queries.select("node", first.alias("member")).where("node != member"))
-        reached = reached.distinct()
-        fresh = (reached.join(codes.select(F.col("node").alias("member"), "code"), "member")
+            members = F.concat(members, F.array(*map(F.lit, entries)).cast("array<long>"))
+        # Only ids travel until it is known which nodes are new to a query.
+        new = (state.join(shuffled(reached), F.col("node") == F.col("query"), "left")
+               .select(F.col("node").alias("query"), F.explode(F.array_except(members, "pool.id")).alias("member")))
+        fresh = (new.join(shuffled(codes.select(F.col("node").alias("member"), "code")), "member")
                  .groupBy("query").agg(F.collect_list(F.struct("member", "code")).alias("fresh")))
         closed = F.transform("pool", lambda p: F.struct(p["distance"].alias("distance"), p["id"].alias("id"), F.lit(False).alias("open")))
-        both = state.join(fresh, F.col("node") == F.col("query"), "left")
+        both = state.join(shuffled(fresh), F.col("node") == F.col("query"), "left")
         ready = both.select("node", "query_code", closed.alias("pool"), F.coalesce(
             "fresh", F.array().cast("array<struct<member:long,code:binary>>")).alias("fresh"))
         moved = ready.where(F.size("fresh") > 0).mapInArrow(partial(_step, beam=beam), f"node long, query_code binary, pool {pool}")
@@ -229,12 +231,11 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     codes = written(nodes.select(F.col("node").alias("id"), "vector").mapInArrow(
         partial(_codes, norm=norm * 1.001), "node long, class int, code binary"), "codes")
     graph = neighbour_graph(codes, degree, rounds)
-    # Merged: a broadcast table keyed by vectors takes far more of the driver's memory than its rows.
-    asked = rows.where(is_query).join(nodes.select("vector", "node").hint("merge"), "vector").select(F.col("id").alias("query_id"), "node", "vector")
-    starts = codes.join(asked.select("node").distinct(), "node", "left_semi").select("node", F.col("code").alias("query_code"))
+    asked = rows.where(is_query).join(shuffled(nodes.select("vector", "node")), "vector").select(F.col("id").alias("query_id"), "node", "vector")
+    starts = codes.join(shuffled(asked.select("node").distinct()), "node", "left_semi").select("node", F.col("code").alias("query_code"))
     found = walk(starts, codes, graph, degree, beam).select("node", F.explode("found").alias("other"))
-    scored = (asked.join(found, "node")
-              .join(nodes.select(F.col("node").alias("other"), F.col("vector").alias("other_vector"), "members"), "other")
+    scored = (asked.join(shuffled(found), "node")
+              .join(shuffled(nodes.select(F.col("node").alias("other"), F.col("vector").alias("other_vector"), "members")), "other")
               .select("query_id", inner_product(F.col("vector"), F.col("other_vector")).alias("score"), F.explode("members").alias("vec_id"))
               .where("vec_id != query_id"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

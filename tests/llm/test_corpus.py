@@ -157,6 +157,20 @@ def test_neighbours_reach_the_recall_and_leave_out_unusable_vectors(spark):
     assert neighbours.nearest(table.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
+def test_neighbour_search_gathers_no_growing_table_for_a_broadcast(spark, monkeypatch):
+    plans, write = [], neighbours.written
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+    monkeypatch.setattr(neighbours, "written", kept)
+    vectors = np.random.default_rng(3).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("id") % 20 == 0, k=5)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("long, times", [([7], 100), (range(0, 2000, 17), 10)])
 def test_far_longer_vectors_leave_the_recall(spark, long, times):
     rng = np.random.default_rng(2)
