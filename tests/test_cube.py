@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
-from laborcube.operators.cube import breakdown_sums, finest_cells, indicator_cube, joint_sets
+from laborcube.operators.cube import breakdown_sums, finest_cells, indicator_cube, joint_sets, middle_incomes
 from laborcube.operators.measures import dimension_indicators
 from laborcube.plans import pipeline
 from laborcube.schema import BREAKDOWNS, CUBE_COLUMNS
@@ -69,3 +69,12 @@ def test_sums_do_not_multiply_rows_by_joint_sets(labelled):
     labels = sorted({c for cols in BREAKDOWNS.values() for c in cols})
     plan = breakdown_sums(labelled.withColumn("month", F.col("MES")), BREAKDOWNS, labels, ["P6500"], ["FEX_C18"])._jdf.queryExecution().optimizedPlan()
     assert "Expand" not in plan.toString()
+
+
+def test_incomes_are_summed_without_spreading_them_over_the_breakdowns(spark):
+    rows = [(2024, 1, "a", 10, 1.0), (2024, 1, "a", 20, 3.0), (2024, 1, "b", 10, 5.0), (2024, 1, None, 30, 20.0)]
+    incomes = spark.createDataFrame(rows, "year int, month int, DPTO_label string, __b long, __w double")
+    found = middle_incomes(incomes, {"nacional": (), "departamento": ("DPTO_label",)}, ["DPTO_label"])
+    assert {(r.dimension, r.DPTO_label): r["__b"] for r in found.collect()} == {
+        ("nacional", None): 30, ("departamento", "a"): 20, ("departamento", "b"): 10}
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
